@@ -89,11 +89,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = False) -> None:
-    """Writes delimited text: one line per row, NULL and empty text as an empty field."""
+    """Writes delimited text: one line per row, NULL and empty text as an empty field, spaces kept."""
     (
         df.write.mode("overwrite")
         .option("sep", sep)
         .option("header", str(header).lower())
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
         .option("emptyValue", "")
         .csv(path)

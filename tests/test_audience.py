@@ -30,3 +30,20 @@ def test_matches_reference_on_odd_tables(spark, odd_dir, name):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference(spark, small_dir, name):
     assert assert_same(QUERIES[name](spark, small_dir), reference_sql(name), small_dir) > 0
+
+
+def test_audience_report_agrees_with_the_single_rankings(spark, odd_dir):
+    report = {(r.report, r.rank): (r.name, r.people, r.top_total) for r in audience.audience_report(spark, odd_dir).collect()}
+    singles = {
+        "top_genres": (audience.top_genres, "genre", "total_people"),
+        "top_markets": (audience.top_markets, "dma", "total_people"),
+        "top_family_programs": (audience.top_family_programs, "title", "family_viewers"),
+        "family_programs_overall_reach": (
+            audience.family_programs_overall_reach, "title", "total_viewers_all_households"
+        ),
+    }
+    expected = {}
+    for name, (query, key, people) in singles.items():
+        for r in query(spark, odd_dir).collect():
+            expected[(name, r["rank"])] = (r[key], r[people], r["top_total"])
+    assert report == expected

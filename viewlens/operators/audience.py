@@ -82,13 +82,49 @@ def program_titles(airings: DataFrame) -> DataFrame:
     return airings.select("prog_code", "title").where(F.col("title").isNotNull()).distinct()
 
 
+def reach_by_genre(watched: DataFrame, airings: DataFrame, clean: bool = False) -> DataFrame:
+    """(genre, total_people) from watched (household_number, household_size, prog_code) pairs."""
+    pairs = watched.join(program_tokens(airings, clean=clean), "prog_code", "inner")
+    return weighted_reach(pairs, "genre", "household_number", "household_size", "total_people")
+
+
+def reach_by_title(watched: DataFrame, airings: DataFrame, name: str = "total_viewers") -> DataFrame:
+    """(title, ``name``) from watched (household_number, household_size, prog_code) pairs."""
+    pairs = watched.join(program_titles(airings), "prog_code", "inner")
+    return weighted_reach(pairs, "title", "household_number", "household_size", name)
+
+
 def genre_reach(
     viewing: DataFrame, devices: DataFrame, households: DataFrame, airings: DataFrame, clean: bool = False
 ) -> DataFrame:
     """People reached per genre token: (genre, total_people)."""
-    watched = household_programs(viewing, devices, household_sizes(households))
-    pairs = watched.join(program_tokens(airings, clean=clean), "prog_code", "inner")
-    return weighted_reach(pairs, "genre", "household_number", "household_size", "total_people")
+    return reach_by_genre(household_programs(viewing, devices, household_sizes(households)), airings, clean)
+
+
+def ranked_genres(reach: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` genres of a (genre, total_people) table with the most people, with rank and total."""
+    order = [F.col("total_people").desc_nulls_last(), F.col("genre").asc_nulls_last()]
+    return top_k(reach, order, k, total_of="total_people").select("genre", "total_people", "rank", "top_total")
+
+
+def ranked_family_titles(reach: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` titles of a (title, family_viewers) table with the most people, with rank and total."""
+    order = [F.col("family_viewers").desc_nulls_last(), F.col("title").asc_nulls_last()]
+    return top_k(reach, order, k, total_of="family_viewers").select("title", "family_viewers", "rank", "top_total")
+
+
+def overall_reach_of(top: DataFrame, watched: DataFrame, airings: DataFrame) -> DataFrame:
+    """Reach among all households (``watched`` pairs) of the ranked titles in ``top``, with their rank and sum."""
+    # The top list has at most k rows, so broadcasting it is bounded by construction.
+    ranks = F.broadcast(top.select("title", "rank"))
+    chosen = airings.join(ranks.select("title"), "title", "left_semi")
+    reach = reach_by_title(watched, chosen, name="total_viewers_all_households")
+    return ranks.join(reach, "title", "left").select(
+        "title",
+        "total_viewers_all_households",
+        "rank",
+        F.sum("total_viewers_all_households").over(Window.partitionBy()).alias("top_total"),
+    )
 
 
 def top_genres(
@@ -104,9 +140,7 @@ def top_genres(
     Raw tokens keep spaces and empty pieces (``' Music'`` and ``'Music'`` differ); ``clean`` trims them and
     drops empty ones.
     """
-    reach = genre_reach(viewing, devices, households, airings, clean=clean)
-    order = [F.col("total_people").desc_nulls_last(), F.col("genre").asc_nulls_last()]
-    return top_k(reach, order, k, total_of="total_people").select("genre", "total_people", "rank", "top_total")
+    return ranked_genres(genre_reach(viewing, devices, households, airings, clean=clean), k)
 
 
 def title_reach(
@@ -119,8 +153,7 @@ def title_reach(
 ) -> DataFrame:
     """People reached per title: (title, ``name``)."""
     watched = household_programs(viewing, devices, household_sizes(households, children_only=children_only))
-    pairs = watched.join(program_titles(airings), "prog_code", "inner")
-    return weighted_reach(pairs, "title", "household_number", "household_size", name)
+    return reach_by_title(watched, airings, name)
 
 
 def top_family_programs(
@@ -128,25 +161,16 @@ def top_family_programs(
 ) -> DataFrame:
     """The ``k`` titles reaching the most people in households with children."""
     reach = title_reach(viewing, devices, households, airings, children_only=True, name="family_viewers")
-    order = [F.col("family_viewers").desc_nulls_last(), F.col("title").asc_nulls_last()]
-    return top_k(reach, order, k, total_of="family_viewers").select("title", "family_viewers", "rank", "top_total")
+    return ranked_family_titles(reach, k)
 
 
 def family_programs_overall_reach(
     viewing: DataFrame, devices: DataFrame, households: DataFrame, airings: DataFrame, k: int = 5
 ) -> DataFrame:
     """Reach among all households of the ``k`` top family titles, with their family rank and the sum."""
-    top = top_family_programs(viewing, devices, households, airings, k=k).select("title", "rank")
-    # The top list has at most k rows, so broadcasting it is bounded by construction.
-    chosen = airings.join(F.broadcast(top.select("title")), "title", "left_semi")
-    reach = title_reach(viewing, devices, households, chosen, name="total_viewers_all_households")
-    result = F.broadcast(top).join(reach, "title", "left")
-    return result.select(
-        "title",
-        "total_viewers_all_households",
-        "rank",
-        F.sum("total_viewers_all_households").over(Window.partitionBy()).alias("top_total"),
-    )
+    top = top_family_programs(viewing, devices, households, airings, k=k)
+    watched = household_programs(viewing, devices, household_sizes(households))
+    return overall_reach_of(top, watched, airings)
 
 
 def counting_devices(devices: DataFrame, households: DataFrame) -> DataFrame:

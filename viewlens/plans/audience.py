@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewlens.operators import audience
-from viewlens.sources import load
+from viewlens.session import run_folder
+from viewlens.sources import load, write_table
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -70,3 +72,46 @@ def program_genres(spark: SparkSession, folder: str) -> DataFrame:
 def device_markets(spark: SparkSession, folder: str) -> DataFrame:
     """Every device with all markets of its household."""
     return audience.device_markets(load(spark, folder, "devices"))
+
+
+def run_report(spark: SparkSession, folder: str, out: str, k: int = 5) -> DataFrame:
+    """The audience job: top genres, top markets, top family titles and their overall reach, in one run.
+
+    The distinct (household, program) pairs every ranking starts from are computed once and written, so the
+    viewing table is read and reduced a single time. Each ranking is written under ``out``; the returned table
+    stacks them as (report, rank, name, people, top_total).
+    """
+    viewing, devices, households, airings = _inputs(spark, folder)
+    watched = write_table(
+        audience.household_programs(viewing, devices, audience.household_sizes(households)), f"{out}/watched"
+    )
+    family_sizes = audience.household_sizes(households, children_only=True)
+    family_watched = watched.drop("household_size").join(family_sizes, "household_number", "inner")
+    genres = write_table(audience.ranked_genres(audience.reach_by_genre(watched, airings), k), f"{out}/top_genres")
+    markets = write_table(audience.top_markets(devices, households, k=k), f"{out}/top_markets")
+    family = write_table(
+        audience.ranked_family_titles(audience.reach_by_title(family_watched, airings, "family_viewers"), k),
+        f"{out}/top_family_programs",
+    )
+    overall = write_table(audience.overall_reach_of(family, watched, airings), f"{out}/family_programs_overall_reach")
+
+    def stacked(df: DataFrame, report: str, name: str, people: str) -> DataFrame:
+        return df.select(
+            F.lit(report).alias("report"),
+            F.col("rank").cast("int").alias("rank"),
+            F.col(name).alias("name"),
+            F.col(people).cast("bigint").alias("people"),
+            F.col("top_total").cast("bigint").alias("top_total"),
+        )
+
+    return (
+        stacked(genres, "top_genres", "genre", "total_people")
+        .unionByName(stacked(markets, "top_markets", "dma", "total_people"))
+        .unionByName(stacked(family, "top_family_programs", "title", "family_viewers"))
+        .unionByName(stacked(overall, "family_programs_overall_reach", "title", "total_viewers_all_households"))
+    )
+
+
+def audience_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Top genres, markets and family titles with the titles' overall reach, written in one run."""
+    return run_report(spark, folder, run_folder(spark, "audience_report"))

@@ -27,10 +27,10 @@ def market_wealth(devices: DataFrame, households: DataFrame, k: int = 10) -> Dat
     rows and are scalar subqueries. No rows when a maximum is NULL or 0.
     """
     maxima = households.agg(
-        F.max("net_worth").alias("max_net_worth"), F.max(lenient_income("income")).alias("max_income")
-    )
-    max_net_worth = maxima.select("max_net_worth").scalar()
-    max_income = maxima.select("max_income").scalar()
+        F.struct(F.max("net_worth").alias("net_worth"), F.max(lenient_income("income")).alias("income"))
+    ).scalar()
+    max_net_worth = maxima["net_worth"]
+    max_income = maxima["income"]
     pairs = (
         devices.where(_placed())
         .select(F.col("household_id").alias("device_household"), "dma")

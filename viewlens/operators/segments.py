@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from viewlens.operators.cleaning import complete_rows
 from viewlens.operators.measures import share_percent, top_per_group
 from viewlens.schemas import PROFILE_CATEGORICAL, PROFILE_NUMERIC
+from viewlens.session import checkpoint_root
 
 # Subsets drawn from each segment: every row, every third and every seventeenth by closeness to the centre.
 SUBSET_STEPS = (("Full", 1), ("3rds", 3), ("17ths", 17))
@@ -73,12 +74,12 @@ def _scaled(complete: DataFrame, numeric: Sequence[str]) -> list[Column]:
     The bounds are one aggregate, used as scalar subqueries, so the scaling stays a plain column expression.
     """
     bounds = complete.agg(
-        *[F.min(c).alias(f"min_{c}") for c in numeric], *[F.max(c).alias(f"max_{c}") for c in numeric]
-    )
+        F.struct(*[F.min(c).alias(f"min_{c}") for c in numeric], *[F.max(c).alias(f"max_{c}") for c in numeric])
+    ).scalar()
     scaled = []
     for c in numeric:
-        lo = bounds.select(f"min_{c}").scalar().cast("double")
-        hi = bounds.select(f"max_{c}").scalar().cast("double")
+        lo = bounds[f"min_{c}"].cast("double")
+        hi = bounds[f"max_{c}"].cast("double")
         scaled.append(
             F.when(hi == lo, F.lit(0.5)).otherwise((F.col(c).cast("double") - lo) / (hi - lo)).alias(c)
         )
@@ -227,11 +228,13 @@ def project_pca(features: DataFrame, k: int = 2) -> DataFrame:
 def projection_density(points: DataFrame, bins: int = 20, x: str = "pc1", y: str = "pc2") -> DataFrame:
     """(x_bin, y_bin, households) over a ``bins`` x ``bins`` grid spanning the points; the maximum lands in the
     last bin and a zero-width axis puts every point in bin 1."""
-    bounds = points.agg(F.min(x).alias("x_lo"), F.max(x).alias("x_hi"), F.min(y).alias("y_lo"), F.max(y).alias("y_hi"))
+    bounds = points.agg(
+        F.struct(F.min(x).alias("x_lo"), F.max(x).alias("x_hi"), F.min(y).alias("y_lo"), F.max(y).alias("y_hi"))
+    ).scalar()
 
     def bin_of(col: str, lo_name: str, hi_name: str) -> Column:
-        lo = bounds.select(lo_name).scalar()
-        hi = bounds.select(hi_name).scalar()
+        lo = bounds[lo_name]
+        hi = bounds[hi_name]
         raw = F.floor(F.lit(float(bins)) * (F.col(col) - lo) / (hi - lo)) + 1
         return F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
 
@@ -275,6 +278,7 @@ def rank_within_groups(
     """
     keys = [group, *order]
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     ranged = (
@@ -283,7 +287,9 @@ def rank_within_groups(
         .withColumn("part", F.spark_partition_id())
     )
     schema = StructType([*ranged.schema.fields, StructField("local_end", LongType(), False)])
-    local = ranged.mapInPandas(_local_running_counts(group), schema)
+    # Checkpointed: both the offsets and the final numbering read the running counts, and the Python pass
+    # should run once; the checkpoint also lets a lost executor resume from here.
+    local = ranged.mapInPandas(_local_running_counts(group), schema).checkpoint()
     earlier = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         local.groupBy("part", group)

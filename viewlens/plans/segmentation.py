@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.operators import segments
-from viewlens.session import run_folder
+from viewlens.session import checkpoint_root, run_folder
 from viewlens.sources import load, write_table
 
 SEGMENTS = 6
@@ -24,13 +24,19 @@ def _features(spark: SparkSession, folder: str) -> DataFrame:
     return segments.household_features(load(spark, folder, "profiles"))
 
 
+def _stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature vectors checkpointed to the shared folder: the centres and the assignment both read them."""
+    checkpoint_root(spark)
+    return _features(spark, folder).checkpoint()
+
+
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     return segments.complete_events(load(spark, folder, "station_views"))
 
 
 def given_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete profile row with its nearest of the six lowest-id centres and its distance."""
-    features = _features(spark, folder)
+    features = _stored_features(spark, folder)
     return segments.assign_clusters(features, segments.lowest_id_centres(features, SEGMENTS))
 
 

@@ -153,13 +153,16 @@ def dot(features: Column, weights: Sequence[float]) -> Column:
 def lowest_id_centres(features: DataFrame, k: int = 6) -> list[list[float]]:
     """Feature vectors of the ``k`` lowest distinct household ids, in ascending id order.
 
-    Copies of a household collapse in a partial aggregate first; only ``k`` vectors reach the driver.
+    Only ids are shuffled to find the ``k`` lowest (a partial aggregate collapses copies first); the vectors of
+    those ``k`` ids are then fetched through a broadcast of the ``k`` ids, and only ``k`` vectors reach the
+    driver. An id with differing vectors contributes its smallest.
     """
+    lowest = features.select("household_id").distinct().orderBy("household_id").limit(k)
     rows = (
-        features.groupBy("household_id")
+        features.join(F.broadcast(lowest), "household_id", "left_semi")
+        .groupBy("household_id")
         .agg(F.min("features").alias("features"))
         .orderBy("household_id")
-        .limit(k)
         .collect()
     )
     return [list(r.features) for r in rows]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions.codes import household_number, lenient_income, strict_income
-from viewlens.functions.schedule import touches_friday_13th
+from viewlens.functions.schedule import airing_end, airing_start, touches_friday_13th
 from viewlens.functions.tokens import (
     LISTED_GENRES,
     LISTED_WORDS,
@@ -33,7 +33,7 @@ from viewlens.functions.tokens import (
     title_words,
 )
 from viewlens.operators.audience import device_households, viewed_programs
-from viewlens.operators.cleaning import AIRING_COLUMNS, airing_times, clean_devices, distinct_airings
+from viewlens.operators.cleaning import AIRING_COLUMNS, clean_devices, distinct_airings
 from viewlens.operators.measures import top_k
 
 # Vehicle make code of the owner rule.
@@ -45,7 +45,11 @@ AUDIENCE_RULES = ("vehicle_owner", "close_age_pair", "low_income_many_devices")
 
 def average_duration(airings: DataFrame) -> Column:
     """Mean duration over distinct airings, as a scalar subquery."""
-    return distinct_airings(airings).agg(F.avg("duration")).scalar()
+    return _mean_duration(distinct_airings(airings))
+
+
+def _mean_duration(distinct: DataFrame) -> Column:
+    return distinct.agg(F.avg("duration")).scalar()
 
 
 def average_income(households: DataFrame) -> Column:
@@ -91,11 +95,16 @@ def has_listed_words(
 
 def aired_on_friday_13th(airings: DataFrame) -> DataFrame:
     """(prog_code, flag): some airing starts on a Friday the 13th, or starts on another day and ends on one."""
+    return _friday_flags(distinct_airings(airings))
+
+
+def _friday_flags(distinct: DataFrame) -> DataFrame:
+    start = airing_start("air_date", "air_time")
     return (
-        airing_times(airings)
-        .where(F.col("prog_code").isNotNull())
+        distinct.where(F.col("prog_code").isNotNull())
+        .select("prog_code", touches_friday_13th(start, airing_end(start, "duration")).alias("flag"))
         .groupBy("prog_code")
-        .agg(F.bool_or(touches_friday_13th("start_time", "end_time")).alias("flag"))
+        .agg(F.bool_or("flag").alias("flag"))
     )
 
 
@@ -198,16 +207,18 @@ def score_airings(
 
     num_true is NULL when a flag is NULL (only a NULL duration does that); is_malicious is num_true >= at_least.
     """
+    # The base rows, the mean duration and the Friday flags all start from the same distinct airings, so Spark
+    # de-duplicates the schedule once and reuses that exchange.
     base = distinct_airings(airings)
     audience = program_audience_flags(viewing, devices, households)
-    friday = aired_on_friday_13th(airings).withColumnRenamed("flag", "cond4")
+    friday = _friday_flags(base).withColumnRenamed("flag", "cond4")
     tokens = F.transform(genre_tokens("genre"), lambda x: F.trim(x))
     scored = (
         base.join(audience, "prog_code", "left")
         .join(friday, "prog_code", "left")
         .select(
             *AIRING_COLUMNS,
-            (F.col("duration").cast("double") > average_duration(airings)).alias("cond1"),
+            (F.col("duration").cast("double") > _mean_duration(base)).alias("cond1"),
             F.coalesce(F.col("vehicle_owner"), F.lit(False)).alias("cond2"),
             F.coalesce(F.col("close_age_pair"), F.lit(False)).alias("cond3"),
             F.coalesce(F.col("cond4"), F.lit(False)).alias("cond4"),

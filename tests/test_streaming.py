@@ -110,3 +110,21 @@ def test_kafka_options_read_from_the_earliest_offset_with_a_limit():
     assert options["startingOffsets"] == "earliest"
     assert options["maxOffsetsPerTrigger"] == "50000"
     assert options["failOnDataLoss"] == "false"
+
+
+def test_live_job_runs_on_a_processing_time_trigger_and_stops(spark, small_dir, tmp_path):
+    records = load(spark, small_dir, "view_stream")
+    topic = archive_topic(records, str(tmp_path / "topic"), max_records=200)
+    segments = (
+        parse_view_events(records).where(F.col("household_id").isNotNull())
+        .select("household_id").distinct().withColumn("cluster", (F.col("household_id") % 2).cast("int"))
+    )
+    segments.write.parquet(str(tmp_path / "segments"))
+    table = spark.read.parquet(str(tmp_path / "segments"))
+    out = str(tmp_path / "out")
+    streams.run_live_station_lift(
+        replay_topic(spark, topic), table, out, str(tmp_path / "checkpoint"), trigger_seconds=1, run_seconds=12
+    )
+    expected = C.cumulative_lift(C.running_counts(C.attach_segments(parse_view_events(records), table)))
+    got = jobs.latest_batch(spark, out + "/lift")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)

@@ -126,3 +126,14 @@ def top_live_stations(spark: SparkSession, table_path: str, n: int = 10, view: s
     """Answers the top-``n`` stations by a SQL query over the latest snapshot of the running station table."""
     latest_batch(spark, table_path).createOrReplaceTempView(view)
     return spark.sql(TOP_STATIONS_SQL.format(table=view, n=int(n)))
+
+
+def run_for(query: StreamingQuery, seconds: float) -> bool:
+    """Lets a running query work for at most ``seconds``, then stops it; True if it had finished by itself.
+
+    Progress is in the checkpoint, so a later start with the same folder resumes where this run stopped.
+    """
+    finished = bool(query.awaitTermination(seconds))
+    if not finished:
+        query.stop()
+    return finished

@@ -16,13 +16,19 @@ from viewlens.operators.measures import share_percent, top_per_group
 LEVELS = {0: "cluster_station", 1: "cluster", 2: "station", 3: "total"}
 
 
-def attach_segments(events: DataFrame, segments: DataFrame) -> DataFrame:
+def attach_segments(events: DataFrame, segments: DataFrame, broadcast_events: bool = True) -> DataFrame:
     """Each parsed message joined to the segment rows (household_id, cluster) of its household.
 
     Messages without a household, or whose household has no segment row, drop out; a household listed twice
     matches twice. ``segments`` should be a written table so each micro-batch scans it instead of recomputing it.
+
+    The segment table grows with the households, while a micro-batch is capped by the source's per-trigger limit
+    (50,000 records). So by default the micro-batch is the broadcast side: each batch scans the segment table
+    once, and neither side is shuffled; a sort-merge join would re-shuffle the whole table every trigger. Pass
+    ``broadcast_events=False`` for an unbounded batch input.
     """
-    return events.join(segments.select("household_id", "cluster"), "household_id", "inner").select(
+    side = F.broadcast(events) if broadcast_events else events
+    return side.join(segments.select("household_id", "cluster"), "household_id", "inner").select(
         "partition", "offset", "household_id", "station_num", "cluster"
     )
 

@@ -22,6 +22,7 @@ QUERIES = {
     "station_share": segmentation.station_share,
     "station_lift": segmentation.station_lift,
     "top_stations": segmentation.top_stations,
+    "segment_profiles": segmentation.segment_profiles,
 }
 
 

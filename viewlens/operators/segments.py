@@ -101,6 +101,52 @@ def household_features(
     )
 
 
+def profile_features(
+    profiles: DataFrame,
+    numeric: Sequence[str] = PROFILE_NUMERIC,
+    categorical: Sequence[str] = PROFILE_CATEGORICAL,
+) -> DataFrame:
+    """Complete profile rows with all their columns plus ``features``, for reports that need both."""
+    complete = complete_profiles(profiles)
+    encoded = category_encoder(categorical).fit(complete).transform(complete)
+    blocks = [vector_to_array(F.col(c)) for c in _onehot_cols(categorical)]
+    return encoded.select(
+        *complete.columns, F.concat(F.array(*_scaled(complete, numeric)), *blocks).alias("features")
+    )
+
+
+def segment_profiles(
+    assigned: DataFrame,
+    numeric: Sequence[str] = PROFILE_NUMERIC,
+    categorical: Sequence[str] = PROFILE_CATEGORICAL,
+) -> DataFrame:
+    """Per segment: households, the mean of each numeric column and the most common label of each categorical
+    column (ties to the lowest label), so a segment can be described in the profile's own terms.
+
+    Label counts are one aggregate over (segment, column, label); the most common label is picked by ``min_by``
+    over those counts, so no segment's rows are gathered in one place.
+    """
+    means = assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("households"), *[F.avg(c).alias(f"avg_{c}") for c in numeric]
+    )
+    pairs = assigned.select(
+        "cluster",
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label")) for c in categorical])
+        ).alias("pair"),
+    ).select("cluster", "pair.column_name", "pair.label")
+    modes = (
+        pairs.groupBy("cluster", "column_name", "label")
+        .agg(F.count(F.lit(1)).alias("frequency"))
+        .groupBy("cluster")
+        .pivot("column_name", list(categorical))
+        .agg(F.min_by("label", F.struct((-F.col("frequency")).alias("f"), F.col("label").alias("l"))))
+    )
+    return means.join(modes, "cluster", "inner").select(
+        "cluster", "households", *[f"avg_{c}" for c in numeric], *[F.col(c).alias(f"top_{c}") for c in categorical]
+    )
+
+
 def scale_min_max(profiles: DataFrame, numeric: Sequence[str] = PROFILE_NUMERIC) -> DataFrame:
     """household_id and each numeric column rescaled to (x - min) / (max - min) over complete rows, else 0.5."""
     complete = complete_profiles(profiles)

@@ -45,6 +45,14 @@ def given_subsets(spark: SparkSession, folder: str) -> DataFrame:
     return segments.systematic_subsets(given_assignments(spark, folder))
 
 
+def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, mean numeric values and most common labels of each segment under the six lowest-id centres."""
+    checkpoint_root(spark)
+    rows = segments.profile_features(load(spark, folder, "profiles")).checkpoint()
+    assigned = segments.assign_clusters(rows, segments.lowest_id_centres(rows, SEGMENTS))
+    return segments.segment_profiles(assigned)
+
+
 def scale_min_max(spark: SparkSession, folder: str) -> DataFrame:
     """The six numeric profile columns rescaled to 0..1 over complete profiles."""
     return segments.scale_min_max(load(spark, folder, "profiles"))

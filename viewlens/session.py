@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,11 +66,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/viewlens/{job}/{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str:
-    """Strips a ``file:`` scheme so Python code can inspect a local folder."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

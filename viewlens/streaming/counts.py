@@ -96,10 +96,3 @@ def cumulative_lift(counts: DataFrame, n: int = 7, subset: str = "3rds") -> Data
         F.lit(subset).alias("subset"), "cluster", "station_num", "diff_rank", "rank"
     )
 
-
-def top_stations_by_views(counts: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` stations with the most views, ties by station (NULL last), ranked from 1."""
-    w = Window.orderBy(F.col("views").desc(), F.col("station_num").asc_nulls_last())
-    return counts.orderBy(F.col("views").desc(), F.col("station_num").asc_nulls_last()).limit(n).select(
-        "station_num", "views", F.row_number().over(w).alias("rank")
-    )

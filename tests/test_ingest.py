@@ -86,3 +86,30 @@ def test_approx_counts_exact_for_small_groups_with_odd_rows(spark):
     df = spark.createDataFrame(rows, "g string, v string")
     got = {r.g: r.n for r in approx_distinct_counts(df, "g", "v", "n").collect()}
     assert got == {"a": 1, "b": 1, "c": 150}
+
+
+def test_households_round_trip_through_pipe_text(spark, odd_dir, tmp_path):
+    from viewlens.sources import read_dataset, write_delimited
+
+    households = load(spark, odd_dir, "households")
+    path = str(tmp_path / "households")
+    write_delimited(households, path, sep="|", header=False)
+    back = read_dataset(spark, "households", path, fmt="text")
+    assert back.schema == households.schema
+
+    def blank_to_null(df):
+        return df.select(
+            *[F.when(F.col(c) != F.lit(""), F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes]
+        )
+
+    assert blank_to_null(households).exceptAll(back).count() == 0
+    assert back.exceptAll(blank_to_null(households)).count() == 0
+
+
+def test_unknown_dataset_is_refused(spark):
+    from viewlens.sources import read_dataset
+
+    with pytest.raises(ValueError):
+        read_dataset(spark, "ratings", "/nowhere")
+    with pytest.raises(ValueError):
+        read_dataset(spark, "devices", "/nowhere", fmt="text")

@@ -21,6 +21,7 @@ QUERIES = {
     "household_device_counts": suspicious.household_device_counts,
     "decode_income": suspicious.decode_income,
     "normalize_household_ids": suspicious.normalize_household_ids,
+    "suspicious_viewing_by_market": suspicious.suspicious_viewing_by_market,
 }
 
 

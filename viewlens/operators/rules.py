@@ -260,3 +260,23 @@ def suspicious_titles(scored: DataFrame, above: float = 0.4, k: int = 20) -> Dat
         "rank",
         qualifying.agg(F.count(F.lit(1))).scalar().alias("titles_above"),
     )
+
+
+def suspicious_viewing_by_market(scored: DataFrame, viewing: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per market: distinct (device, program) viewing pairs of its devices, those whose program has a malicious
+    airing, and their share.
+
+    Malicious programs are a distinct set joined once; viewing is reduced to distinct pairs before it meets the
+    device markets, and a device listed in two markets counts in both.
+    """
+    malicious = scored.where(F.col("is_malicious")).select("prog_code").distinct().withColumn("flagged", F.lit(True))
+    markets = devices.select("device_id", "dma").where(F.col("dma").isNotNull()).distinct()
+    pairs = viewed_programs(viewing).join(markets, "device_id", "inner").join(malicious, "prog_code", "left")
+    return (
+        pairs.groupBy("dma")
+        .agg(
+            F.count(F.lit(1)).alias("viewing_pairs"),
+            F.count_if(F.coalesce(F.col("flagged"), F.lit(False))).alias("suspicious_pairs"),
+        )
+        .withColumn("suspicious_share", F.col("suspicious_pairs").cast("double") / F.col("viewing_pairs"))
+    )

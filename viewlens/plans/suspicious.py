@@ -94,3 +94,13 @@ def decode_income(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_household_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every household id text with its integer number and row count."""
     return cleaning.household_numbers(load(spark, folder, "households"))
+
+
+def suspicious_viewing_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, the share of its distinct viewing pairs that fall on programs with a malicious airing."""
+    airings, viewing, devices, households = _inputs(spark, folder)
+    scored = write_table(
+        rules.score_airings(airings, viewing, devices, households),
+        f"{run_folder(spark, 'suspicious_viewing_by_market')}/scored_airings",
+    )
+    return rules.suspicious_viewing_by_market(scored, viewing, devices)

@@ -81,15 +81,14 @@ def cumulative_lift(counts: DataFrame, n: int = 7, subset: str = "3rds") -> Data
     """Per segment, the ``n`` stations with the highest lift against all matched messages, ranked from 1.
 
     subset_rating = 100 n(c, s) / n(c), general_rating = 100 n(s) / N, diff_rank their difference. The windows
-    run over a counts snapshot (segments x stations rows), not over messages.
+    run over a counts snapshot (segments x stations rows), not over messages, and N is a scalar subquery.
     """
+    total = counts.agg(F.sum("views")).scalar()
     lift = counts.select(
         "cluster",
         "station_num",
         share_percent(F.col("views"), F.sum("views").over(Window.partitionBy("cluster"))).alias("subset_rating"),
-        share_percent(
-            F.sum("views").over(Window.partitionBy("station_num")), F.sum("views").over(Window.partitionBy())
-        ).alias("general_rating"),
+        share_percent(F.sum("views").over(Window.partitionBy("station_num")), total).alias("general_rating"),
     ).withColumn("diff_rank", F.col("subset_rating") - F.col("general_rating"))
     order = [F.col("diff_rank").desc(), F.col("station_num").asc_nulls_last()]
     return top_per_group(lift, ["cluster"], order, n).select(

@@ -5,7 +5,8 @@ Features are min-max scaled numbers followed by one-hot blocks from a Spark ML e
 profiles. Centres are model parameters (k vectors),
 so assigning a household to its nearest centre is a column expression over its feature array: no join, no
 Python per row. The within-segment ranking does not sort a segment in one task (one segment may hold a third
-of all households); it ranks range partitions of the global order and adds each partition's offset.
+of all households); it numbers rows inside range partitions of the global order and adds each partition's
+offset.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.ml.feature import PCA, OneHotEncoder, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from viewlens.operators.cleaning import complete_rows
 from viewlens.operators.measures import share_percent, top_per_group
@@ -294,60 +294,42 @@ def projection_density(points: DataFrame, bins: int = 20, x: str = "pc1", y: str
     )
 
 
-def _local_running_counts(group: str):
-    """Per-partition running sum of ``copies`` within each group, for rows already sorted by group."""
-
-    def run(batches):
-        last_group, running = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = pdf[group]
-            cumulative = pdf.groupby(groups, sort=False, dropna=False)["copies"].cumsum().to_numpy()
-            if last_group is not None:
-                continuing = (groups == last_group[0]).to_numpy()
-                cumulative = cumulative + np.where(continuing, running, 0)
-            last_group, running = (groups.iloc[-1],), int(cumulative[-1])
-            yield pdf.assign(local_end=cumulative.astype("int64"))
-
-    return run
-
-
 def rank_within_groups(
     df: DataFrame, group: str, order: Sequence[str], name: str = "position", partitions: int | None = None
 ) -> DataFrame:
     """Adds ``name``: the 1-based row number within ``group`` by ``order`` (ascending), without sorting a group in
     one task.
 
-    Identical keys collapse to one row with a count first. The keys are range-partitioned on (group, order) and
-    sorted inside each partition; a pandas pass over each partition computes running counts per group; the
-    running total of every earlier partition (a table of at most partitions + groups rows) is added as an offset.
-    Rows with equal keys take consecutive numbers. The output holds ``group``, ``order`` and ``name``; keys must
-    be unique apart from exact copies of a row.
+    Identical keys collapse to one row with a count first. The keys are range-partitioned on (group, order), so
+    each partition holds a contiguous stretch of the global order, and the partition number is fixed by a
+    checkpoint. A running count per (partition, group) then needs at most one partition's rows in a task; the
+    totals of earlier partitions (a table of at most partitions + groups rows) are added as offsets. Rows with
+    equal keys take consecutive numbers. The output holds ``group``, ``order`` and ``name``; keys must be unique
+    apart from exact copies of a row.
     """
     keys = [group, *order]
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     ranged = (
-        counted.repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .repartitionByRange(parts, *keys)
         .withColumn("part", F.spark_partition_id())
+        .checkpoint()
     )
-    schema = StructType([*ranged.schema.fields, StructField("local_end", LongType(), False)])
-    # Checkpointed: both the offsets and the final numbering read the running counts, and the Python pass
-    # should run once; the checkpoint also lets a lost executor resume from here.
-    local = ranged.mapInPandas(_local_running_counts(group), schema).checkpoint()
     earlier = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        local.groupBy("part", group)
-        .agg(F.max("local_end").alias("part_total"))
+        ranged.groupBy("part", group)
+        .agg(F.sum("copies").alias("part_total"))
         .withColumn("offset", F.coalesce(F.sum("part_total").over(earlier), F.lit(0)))
         .select("part", group, "offset")
     )
-    starts = local.join(offsets, ["part", group], "inner").withColumn(
-        "first", F.col("offset") + F.col("local_end") - F.col("copies") + 1
+    running = Window.partitionBy("part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    starts = (
+        ranged.withColumn("local_end", F.sum("copies").over(running))
+        .join(offsets, ["part", group], "inner")
+        .withColumn("first", F.col("offset") + F.col("local_end") - F.col("copies") + 1)
     )
     return expand_copies(starts, keys, name)
 

@@ -56,11 +56,20 @@ def device_households(devices: DataFrame) -> DataFrame:
     )
 
 
+def device_links(devices: DataFrame) -> DataFrame:
+    """(device_id, household_id) of every device row with a household, repeats kept.
+
+    For joins whose result is collapsed by a later distinct or aggregate anyway: skipping the de-duplication here
+    saves a shuffle of the device table, and a repeated device row only repeats rows that collapse later.
+    """
+    return devices.select("device_id", "household_id").where(
+        F.col("device_id").isNotNull() & F.col("household_id").isNotNull()
+    )
+
+
 def household_programs(viewing: DataFrame, devices: DataFrame, sizes: DataFrame) -> DataFrame:
     """Distinct (household_number, household_size, prog_code) for programs watched by a household in ``sizes``."""
-    devs = device_households(devices).join(
-        sizes, F.col("household_id") == F.col("household_number"), "inner"
-    )
+    devs = device_links(devices).join(sizes, F.col("household_id") == F.col("household_number"), "inner")
     return (
         viewed_programs(viewing)
         .join(devs, "device_id", "inner")

@@ -32,7 +32,7 @@ from viewlens.functions.tokens import (
     has_any,
     title_words,
 )
-from viewlens.operators.audience import device_households, viewed_programs
+from viewlens.operators.audience import device_links, viewed_programs
 from viewlens.operators.cleaning import AIRING_COLUMNS, clean_devices, distinct_airings
 from viewlens.operators.measures import top_k
 
@@ -171,7 +171,7 @@ def program_audience_flags(
     """Programs watched by a device of a flagged household: (prog_code, one flag per rule); unflagged absent."""
     flagged = household_flags(households, devices, rules=rules, **params)
     device_flags = (
-        device_households(devices)
+        device_links(devices)
         .join(flagged, F.col("household_id") == F.col("household_number"), "inner")
         .groupBy("device_id")
         .agg(*[F.bool_or(r).alias(r) for r in rules])

@@ -113,3 +113,10 @@ def test_unknown_dataset_is_refused(spark):
         read_dataset(spark, "ratings", "/nowhere")
     with pytest.raises(ValueError):
         read_dataset(spark, "devices", "/nowhere", fmt="text")
+
+
+def test_command_line_runs_a_job(spark, odd_dir, capsys):
+    from viewlens.__main__ import main
+
+    assert main(["top_markets", odd_dir, "--rows", "5"]) == 0
+    assert "device_count" in capsys.readouterr().out

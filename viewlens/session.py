@@ -45,19 +45,18 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    It comes from ``spark.checkpoint.dir``. Only a local session without that setting gets a fresh folder of its
-    own; a cluster session without it is refused, because a machine-local folder would not survive the loss of an
-    executor.
+    It comes from ``spark.checkpoint.dir``, or else from a checkpoint folder already set on the context. Only a
+    local session with neither gets a fresh folder of its own; a cluster session without one is refused, because
+    a machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
         root = tempfile.mkdtemp(prefix="viewlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 

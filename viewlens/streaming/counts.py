@@ -38,9 +38,7 @@ def batch_counts(matched: DataFrame) -> DataFrame:
 
     One cube aggregate; the grouping id tells a rolled-up NULL from a NULL station, which is a station of its own.
     """
-    level = F.col("gid")
-    for gid, name in LEVELS.items():
-        level = F.when(F.col("gid") == gid, F.lit(name)) if gid == 0 else level.when(F.col("gid") == gid, F.lit(name))
+    level = F.element_at(F.create_map(*[F.lit(x) for item in LEVELS.items() for x in item]), F.col("gid"))
     return (
         matched.cube("cluster", "station_num")
         .agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("views"))

@@ -86,7 +86,7 @@ def test_running_counts_resume_after_a_stop(spark, small_dir, tmp_path):
     archive_topic(second, topic + "/part=b")
     run()
     expected = C.running_counts(C.attach_segments(parse_view_events(records), segments))
-    got = jobs.latest_batch(spark, out + "/counts")
+    got = jobs.latest_snapshot(spark, out + "/counts")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
@@ -126,5 +126,17 @@ def test_live_job_runs_on_a_processing_time_trigger_and_stops(spark, small_dir,
         replay_topic(spark, topic), table, out, str(tmp_path / "checkpoint"), trigger_seconds=1, run_seconds=12
     )
     expected = C.cumulative_lift(C.running_counts(C.attach_segments(parse_view_events(records), table)))
-    got = jobs.latest_batch(spark, out + "/lift")
+    got = jobs.latest_snapshot(spark, out + "/lift")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_snapshots_rotate_through_a_bounded_number_of_folders(spark, tmp_path):
+    path = str(tmp_path / "snapshots")
+    for batch_id in range(7):
+        jobs.write_snapshot(spark.createDataFrame([(batch_id,)], "value int"), path, batch_id, slots=3)
+    assert sorted(p.name for p in (tmp_path / "snapshots").iterdir() if p.name.startswith("slot=")) == [
+        "slot=0", "slot=1", "slot=2"
+    ]
+    assert [r.value for r in jobs.latest_snapshot(spark, path).collect()] == [6]
+    jobs.write_snapshot(spark.createDataFrame([(6,), (60,)], "value int"), path, 6, slots=3)
+    assert sorted(r.value for r in jobs.latest_snapshot(spark, path).collect()) == [6, 60]

@@ -2,8 +2,8 @@
 
 Every query keeps its progress (and, for aggregations, its state) in a checkpoint folder, so stopping and
 starting it again with the same folder neither loses nor double counts a message. ``foreachBatch`` sinks are
-at-least-once: each micro-batch writes under its own ``batch_id=N`` folder in overwrite mode, so a retried batch
-replaces its own output. ``available_now`` processes what the source holds and stops (for replays and
+at-least-once, so every write is keyed by the batch id in overwrite mode and a retried batch replaces its own
+output: per-batch results go to ``batch_id=N`` folders, full snapshots rotate through a few slot folders. ``available_now`` processes what the source holds and stops (for replays and
 backfills); otherwise a processing-time trigger runs every ``trigger_seconds``.
 """
 
@@ -46,14 +46,29 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The rows written by the most recent micro-batch under ``path``."""
+# Snapshot sinks rotate through this many folders, so their storage stays bounded however long a stream runs.
+SNAPSHOT_SLOTS = 3
+
+
+def write_snapshot(df: DataFrame, path: str, batch_id: int, slots: int = SNAPSHOT_SLOTS) -> None:
+    """Writes a full snapshot (one that replaces all earlier ones) into one of ``slots`` rotating folders.
+
+    The batch id travels in the rows. Slot ``batch_id mod slots`` is overwritten, so a retried batch rewrites its
+    own slot, and the previous snapshot sits in another slot, intact, while this one is written.
+    """
+    slot = batch_id % slots
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{path}/slot={slot}")
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The most recent snapshot written under ``path`` by ``write_snapshot``."""
     table = spark.read.parquet(path)
     newest = table.agg(F.max("batch_id")).scalar()
-    return table.where(F.col("batch_id") == newest).drop("batch_id")
+    return table.where(F.col("batch_id") == newest).drop("batch_id", "slot")
 
 
 def all_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Every per-batch result written under ``path`` by ``write_batch``."""
     return spark.read.parquet(path).drop("batch_id")
 
 
@@ -93,9 +108,9 @@ def start_station_lift(
     def handle(snapshot: DataFrame, batch_id: int) -> None:
         snapshot.persist()
         try:
-            write_batch(snapshot, f"{out}/counts", batch_id)
-            write_batch(C.running_summary(snapshot), f"{out}/summary", batch_id)
-            write_batch(C.cumulative_lift(snapshot, n=n, subset=subset), f"{out}/lift", batch_id)
+            write_snapshot(snapshot, f"{out}/counts", batch_id)
+            write_snapshot(C.running_summary(snapshot), f"{out}/summary", batch_id)
+            write_snapshot(C.cumulative_lift(snapshot, n=n, subset=subset), f"{out}/lift", batch_id)
         finally:
             snapshot.unpersist()
 
@@ -107,7 +122,7 @@ def start_station_counts(events: DataFrame, out: str, checkpoint: str, **trigger
     counts = events.groupBy("station_num").agg(F.count(F.lit(1)).alias("views"))
 
     def handle(snapshot: DataFrame, batch_id: int) -> None:
-        write_batch(snapshot, out, batch_id)
+        write_snapshot(snapshot, out, batch_id)
 
     return for_each_batch(counts, handle, checkpoint, output_mode="complete", **trigger)
 
@@ -124,7 +139,7 @@ SELECT station_num, views, rank FROM (
 
 def top_live_stations(spark: SparkSession, table_path: str, n: int = 10, view: str = "live_station_counts"):
     """Answers the top-``n`` stations by a SQL query over the latest snapshot of the running station table."""
-    latest_batch(spark, table_path).createOrReplaceTempView(view)
+    latest_snapshot(spark, table_path).createOrReplaceTempView(view)
     return spark.sql(TOP_STATIONS_SQL.format(table=view, n=int(n)))
 
 

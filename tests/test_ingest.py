@@ -120,3 +120,17 @@ def test_command_line_runs_a_job(spark, odd_dir, capsys):
 
     assert main(["top_markets", odd_dir, "--rows", "5"]) == 0
     assert "device_count" in capsys.readouterr().out
+
+
+def test_csv_columns_bind_by_position_not_by_header(spark, tmp_path):
+    from viewlens.sources import read_dataset
+
+    path = tmp_path / "viewing"
+    path.mkdir()
+    # Made-up rows under a header whose names differ from the declared ones.
+    (path / "part-0.csv").write_text("a,b,c,d,e,f\nM1,dev1,20260105,93000,11187,EP1\nM2,dev2,x,,N/A,\n")
+    rows = read_dataset(spark, "viewing", str(path), fmt="text").orderBy("device_id").collect()
+    assert [tuple(r) for r in rows] == [
+        ("M1", "dev1", 20260105, 93000, "11187", "EP1"),
+        ("M2", "dev2", None, None, "N/A", None),
+    ]

@@ -96,3 +96,17 @@ def test_expand_copies_splits_large_counts(spark, monkeypatch):
     got = sorted((r.k, r.p) for r in segments.expand_copies(starts, ["k"], "p").collect())
     assert got == [(1, i) for i in range(1, 11)] + [(2, 11), (2, 12), (2, 13)]
     assert segments.expand_copies(starts, ["k"], "p").where(F.col("p").isNull()).count() == 0
+
+
+def test_segmentation_job_writes_its_tables_and_ranks_at_most_seven(spark, small_dir, tmp_path):
+    out = str(tmp_path / "segmentation")
+    top = segmentation.run(spark, small_dir, out).collect()
+    for name in ("features", "centres", "assignments", "subsets", "top_stations"):
+        assert spark.read.parquet(f"{out}/{name}").count() > 0
+    centres = spark.read.parquet(f"{out}/centres").collect()
+    width = len(spark.read.parquet(f"{out}/features").first().features)
+    assert sorted(r.cluster for r in centres) == list(range(6)) and all(len(r.centre) == width for r in centres)
+    per_subset = {}
+    for r in top:
+        per_subset.setdefault((r.cluster, r.subset_type), []).append(r.rank)
+    assert per_subset and all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 7 for v in per_subset.values())

@@ -42,3 +42,11 @@ def test_allocation_of_no_markets_is_empty(spark):
     wealth_rows = spark.createDataFrame([], "dma string, wealth_score double, rank int")
     popularity = spark.createDataFrame([("X", "a", 1)], "dma string, genre string, popularity bigint")
     assert allocate_genres(wealth_rows, popularity).count() == 0
+
+
+def test_wealth_job_writes_both_tables(spark, small_dir, tmp_path):
+    out = str(tmp_path / "wealth")
+    allocation = wealth.run(spark, small_dir, out)
+    ranking = spark.read.parquet(f"{out}/market_wealth")
+    assert ranking.count() == allocation.count() == spark.read.parquet(f"{out}/genre_allocation").count() > 0
+    assert sorted(r.rank for r in allocation.collect()) == sorted(r.rank for r in ranking.collect())

@@ -33,3 +33,17 @@ def test_matches_reference_on_odd_tables(spark, odd_dir, name):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference(spark, small_dir, name):
     assert assert_same(QUERIES[name](spark, small_dir), reference_sql(name), small_dir) > 0
+
+
+def test_suspicious_job_writes_the_scores_and_a_consistent_report(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    out = str(tmp_path / "suspicious")
+    report = suspicious.run(spark, small_dir, out).collect()
+    scored = spark.read.parquet(f"{out}/scored_airings")
+    ratios = scored.groupBy("title").agg(
+        (F.count_if(F.col("is_malicious")) / F.count(F.lit(1))).alias("ratio")
+    )
+    above = ratios.where(F.col("ratio") > 0.4).count()
+    assert report and all(r.titles_above == above for r in report)
+    assert len(report) == min(20, above)

@@ -134,3 +134,22 @@ def test_csv_columns_bind_by_position_not_by_header(spark, tmp_path):
         ("M1", "dev1", 20260105, 93000, "11187", "EP1"),
         ("M2", "dev2", None, None, "N/A", None),
     ]
+
+
+def test_profile_counts_nan_and_empty_text_as_present(spark):
+    from viewlens.operators.profiling import column_counts
+
+    df = spark.createDataFrame([(float("nan"), ""), (None, None), (1.0, "x")], "score double, label string")
+    got = {r.column_name: (r.row_count, r.non_null) for r in column_counts(df, "t").collect()}
+    assert got == {"score": (3, 2), "label": (3, 2)}
+
+
+def test_approx_market_devices_within_tolerance(spark, medium_dir):
+    from viewlens.operators.audience import counting_devices
+
+    counted = counting_devices(load(spark, medium_dir, "devices"), load(spark, medium_dir, "households"))
+    exact = _exact(counted, "dma", "device_id")
+    got = {r.dma: r.device_count for r in ingest.approx_market_devices(spark, medium_dir).collect()}
+    assert set(got) == set(exact)
+    for key, true in exact.items():
+        assert got[key] == true if true < 100 else abs(got[key] - true) <= 0.05 * true

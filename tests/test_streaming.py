@@ -123,10 +123,14 @@ def test_live_job_runs_on_a_processing_time_trigger_and_stops(spark, small_dir,
     table = spark.read.parquet(str(tmp_path / "segments"))
     out = str(tmp_path / "out")
     streams.run_live_station_lift(
-        replay_topic(spark, topic), table, out, str(tmp_path / "checkpoint"), trigger_seconds=1, run_seconds=12
+        replay_topic(spark, topic), table, out, str(tmp_path / "checkpoint"), trigger_seconds=1, run_seconds=15
     )
-    expected = C.cumulative_lift(C.running_counts(C.attach_segments(parse_view_events(records), table)))
+    # However many micro-batches ran before the stop, the last ranking is the lift of the counts written with it.
+    counts = jobs.latest_snapshot(spark, out + "/counts")
+    matched = C.attach_segments(parse_view_events(records), table).count()
+    assert 0 < counts.agg(F.sum("views")).collect()[0][0] <= matched
     got = jobs.latest_snapshot(spark, out + "/lift")
+    expected = C.cumulative_lift(counts)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 

@@ -43,7 +43,7 @@ def language_references(docs: DataFrame, common_words: int = 20, tracked: int =
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.coalesce("lang", F.lit("")).alias("language"), text.alias("text"))
-    words = rows.select("language", F.explode(F.split(F.lower("text"), SPACE)).alias("word")).where("word != ''")
+    words = rows.select("language", F.explode(F.split("text", SPACE)).alias("word")).where("word != ''")
     top = words.groupBy("language").agg(
         F.expr(f"approx_top_k(word, {common_words}, {tracked})").alias("top"), F.count("*").alias("n")
     )
@@ -110,7 +110,8 @@ def measure(docs: DataFrame) -> DataFrame:
     windows = F.when(
         F.size("hashes") >= WINDOW,
         F.transform(
-            F.sequence(F.lit(1), F.size("hashes") - WINDOW + 1), lambda i: F.xxhash64(F.slice("hashes", i, WINDOW))
+            F.sequence(F.lit(0), F.size("hashes") - WINDOW),
+            lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)]),
         ),
     ).otherwise(F.array().cast("array<bigint>"))
     df = df.withColumn("windows", windows).drop("hashes")
@@ -141,7 +142,7 @@ def judge(
     """Every row (in ``row``) with its counts, its two distances and the verdicts ``base_failed`` and ``kept``."""
     references = broadcast_if_small(store(language_references(docs), "quality-references"), 10_000)
     df = measure(docs).join(references, "language", "left")
-    places = F.transform("words", lambda w: F.array_position("common", F.lower(w)))
+    places = F.transform("words", lambda w: F.array_position("common", w))
     df = df.withColumn("places", F.array_remove(places, 0)).drop("words")
     inside = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("common"), F.lit(1))),

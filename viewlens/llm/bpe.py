@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from viewlens.llm.tables import read
 
 SLICE_BYTES = 8 << 20
+MOST_KNOWN_WORDS = 600_000
+KNOWN_WORDS: dict[int, dict[str, bytes]] = {}
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -37,7 +40,7 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=None)
 def _tokenizer(text: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -78,17 +81,29 @@ def take_runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+def encode_words(words: list[str], tokenizer) -> list[bytes]:
+    """Each word's ids as 32-bit integers. A worker remembers the first words that it meets, up to a fixed number."""
+    known = KNOWN_WORDS.setdefault(id(tokenizer), {})
+    table = list(map(known.get, words))
+    new = [i for i, ids in enumerate(table) if ids is None]
+    for first in range(0, len(new), 20_000):
+        places = new[first : first + 20_000]
+        encoded = tokenizer.encode_batch_fast([words[i] for i in places], add_special_tokens=False)
+        for i, x in zip(places, encoded, strict=True):
+            table[i] = array("i", x.ids).tobytes()
+    for i in new[: MOST_KNOWN_WORDS - len(known)] if len(known) < MOST_KNOWN_WORDS else []:
+        known[words[i]] = table[i]
+    return table
+
+
 def encode_slice(data: np.ndarray, offsets: np.ndarray, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all the documents, and each document's offsets in them."""
     starts = word_starts(data, offsets)
     bounds = np.append(starts, len(data))
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
-    table = []
-    for i in range(0, len(words.dictionary), 20_000):
-        batch = words.dictionary[i : i + 20_000].to_pylist()
-        table += [np.array(x.ids, np.int32) for x in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-    lengths = np.fromiter(map(len, table), np.int64, len(table))
-    flat = np.concatenate(table) if table else np.zeros(0, np.int32)
+    table = encode_words(words.dictionary.to_pylist(), tokenizer)
+    lengths = np.fromiter(map(len, table), np.int64, len(table)) // 4
+    flat = np.frombuffer(b"".join(table), np.int32)
     places = words.indices.to_numpy()
     counts = lengths[places]
     ids = flat[take_runs((np.cumsum(lengths) - lengths)[places], counts)]

@@ -18,13 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlens.llm.hashing import mix, prefix_hashes, stretch_hashes
 from viewlens.llm.tables import broadcast_if_small, read, store
 
-LETTERS = 8
+LETTERS = 7
+LETTER_BITS = (1 << (8 * LETTERS)) - 1
+LETTER_UNITS = np.uint64(1) << (8 * (np.arange(256, dtype=np.uint64) % np.uint64(LETTERS)))
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -60,16 +62,15 @@ def _entries(lines: DataFrame, edits: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.take(pa.array(np.unique(batch.column(0).to_numpy(), return_index=True)[1]))
             ids, texts = batch.column(0).to_numpy(), batch.column(1).cast(pa.large_binary())
             offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
             data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
             starts = offsets[:-1] - offsets[0]
             sizes, sums = np.diff(offsets), prefix_hashes(data)
-            # Eight counters of one byte, by letter; their differences are bounded by twice the edited bytes.
-            counts = np.stack([
-                np.diff(np.append(0, np.cumsum(data % LETTERS == i))[np.append(starts, len(data))]) for i in range(LETTERS)
-            ], axis=1)
-            letters = (counts % 256).astype(np.uint8).view(np.int64).ravel()
+            # Seven counters of one byte, by letter. Carries do no harm: only differences of such numbers are read.
+            totals = np.append(np.uint64(0), np.cumsum(LETTER_UNITS[data], dtype=np.uint64))
+            letters = ((totals[starts + sizes] - totals[starts]) & np.uint64(LETTER_BITS)).view(np.int64)
 
             def keys(length: np.ndarray, i: int, shift: int) -> pa.RecordBatch:
                 first, end = i * length // (edits + 1), (i + 1) * length // (edits + 1)
@@ -94,12 +95,11 @@ def _entries(lines: DataFrame, edits: int) -> DataFrame:
 
 
 def _letters_apart(a: str, b: str) -> Column:
-    total = F.lit(0)
-    for i in range(LETTERS):
-        byte = lambda c: F.shiftrightunsigned(F.col(c), 8 * i).bitwiseAND(F.lit(255))
-        apart = F.abs(byte(a) - byte(b))
-        total = total + F.least(apart, 256 - apart)
-    return total
+    """By how many letters the counters differ: each difference, plus 128, is a byte of the numbers' difference."""
+    middle = sum(128 << (8 * i) for i in range(LETTERS))
+    apart = (F.col(a) - F.col(b) + F.lit(middle)).bitwiseAND(F.lit(LETTER_BITS))
+    byte = lambda i: F.shiftright(apart, 8 * i).bitwiseAND(F.lit(255))
+    return sum((F.abs(byte(i) - 128) for i in range(LETTERS)), F.lit(0))
 
 
 def _lines(docs: DataFrame, least: int) -> DataFrame:
@@ -109,9 +109,11 @@ def _lines(docs: DataFrame, least: int) -> DataFrame:
 
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs (a, b) of distinct lines, each given as ``line`` and ``text``, that are within ``edits`` bytes' edits."""
-    entries = _entries(lines, edits)
-    counts = entries.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 AND own")
-    met = store(entries.join(counts.select("key"), "key"), "line-keys")
+    same = Window.partitionBy("key")
+    met = _entries(lines, edits).withColumns(
+        {"least": F.min("line").over(same), "most": F.max("line").over(same), "owned": F.max("own").over(same)}
+    )
+    met = store(met.where("least < most AND owned").select("key", "line", "own", "letters").distinct(), "line-keys")
     segment = met.where("own").select("key", F.col("line").alias("a"), F.col("letters").alias("a_letters"))
     search = met.select("key", F.col("line").alias("b"), F.col("letters").alias("b_letters"))
     close = (F.col("a") != F.col("b")) & (_letters_apart("a_letters", "b_letters") <= 2 * edits)

@@ -166,8 +166,15 @@ def judge(
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    return judge(docs).where("kept").select("row.*")
+    """The documents that pass, with their own columns.
+
+    The verdicts are stored first: a filter on them would otherwise be merged into the long expressions behind them.
+    Rows are known by a hash of what they are judged by.
+    """
+    row = lambda prefix="": F.xxhash64(*[F.col(f"{prefix}{c}") for c in ("doc_id", "lang", "text")])
+    verdicts = store(judge(docs.select("doc_id", "lang", "text")).select(row("row.").alias("judged"), "kept"), "quality")
+    failed = store(verdicts.where("NOT kept").select("judged").distinct(), "quality")
+    return docs.join(broadcast_if_small(failed), row() == failed["judged"], "left_anti").select(docs.columns)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

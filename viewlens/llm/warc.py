@@ -61,7 +61,7 @@ def _record(page: Column, url: Column, kind: Column, original: Column, digest: C
             F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         ),
         F.lit("Content-Type: application/http; msgtype=response"),
-        field("Content-Length", F.octet_length(block)),
+        field("Content-Length", F.octet_length(http) + F.when(kind == "response", size).otherwise(0)),
     )
     return F.concat(head, F.lit(END), block)
 
@@ -75,7 +75,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000) -> None
     revisit = F.coalesce(F.col("original") != F.col("page_id"), F.col("original").isNotNull())
     kind = F.when(revisit & (F.col("bytes") >= least_bytes), "revisit").otherwise("response")
     record = _record(*map(F.col, ("page_id", "url")), kind, *map(F.col, ("original", "digest", "bytes", "html")))
-    joined.select(record).write.option("lineSep", END).option("compression", "gzip").text(path)
+    joined.select(record).write.option("lineSep", END).option("compression", "gzip").option(
+        "zlib.compress.level", "BEST_SPEED"
+    ).text(path)
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -84,12 +86,14 @@ def _fields(head: bytes) -> dict[str, str]:
 
 def records(content: bytes, piece: int = 1 << 20) -> Iterator[tuple[dict[str, str], bytes]]:
     """The headers and block of every record of a gzipped archive, unpacked piece by piece."""
-    unpack, held, at = zlib.decompressobj(31), bytearray(), 0
+    unpack, held, at, start = zlib.decompressobj(31), bytearray(), 0, 0
 
     def more() -> bool:
-        nonlocal at, unpack
+        nonlocal at, start, unpack
         if at >= len(content) and not unpack.unconsumed_tail:
             return False
+        del held[:start]
+        start = 0
         source = unpack.unconsumed_tail or content[at : at + piece]
         at += 0 if unpack.unconsumed_tail else len(source)
         held.extend(unpack.decompress(source, 4 * piece))
@@ -99,18 +103,18 @@ def records(content: bytes, piece: int = 1 << 20) -> Iterator[tuple[dict[str, st
         return True
 
     while True:
-        while (end := held.find(b"\r\n\r\n")) < 0:
+        while (end := held.find(b"\r\n\r\n", start)) < 0:
             if not more():
-                if held.strip():
+                if held[start:].strip():
                     raise ValueError("the archive ends within a record")
                 return
-        fields = _fields(bytes(held[:end]))
-        stop = end + 4 + int(fields["Content-Length"])
-        while len(held) < stop + 4:
+        fields = _fields(bytes(held[start:end]))
+        head, size = end + 4 - start, int(fields["Content-Length"])
+        while len(held) < start + head + size + 4:
             if not more():
                 raise ValueError("the archive ends within a record")
-        yield fields, bytes(held[end + 4 : stop])
-        del held[: stop + 4]
+        yield fields, bytes(held[start + head : start + head + size])
+        start += head + size + 4
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -80,7 +80,7 @@ def _coded(docs: DataFrame, trained: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, flags, parts, lengths, size = [], [], [], [], 0
         for batch in batches:
-            for first, end, data, offsets in text_slices(batch.column(1), 4 << 20):
+            for first, end, data, offsets in text_slices(batch.column(1), 3 << 19):
                 hashes, bounds = word_hashes(data, offsets)
                 parts.append(np.insert(hashes, bounds[1:], END))
                 lengths += (np.diff(bounds) + 1).tolist()

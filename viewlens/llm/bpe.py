@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from viewlens.llm.tables import read
 
-SLICE_BYTES = 8 << 20
-MOST_KNOWN_WORDS = 600_000
+SLICE_BYTES = 4 << 20
+MOST_KNOWN_WORDS = 250_000
 KNOWN_WORDS: dict[int, dict[str, bytes]] = {}
 
 

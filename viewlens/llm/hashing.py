@@ -30,7 +30,7 @@ def _powers(bits: int, base: int) -> np.ndarray:
 
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     """The first ``n`` powers of the base, or of its inverse, modulo 2**64."""
-    return _powers(max(22, int(n).bit_length()), pow(BASE, -1, 1 << 64) if inverse else BASE)[:n]
+    return _powers(max(21, int(n).bit_length()), pow(BASE, -1, 1 << 64) if inverse else BASE)[:n]
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:

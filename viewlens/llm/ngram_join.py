@@ -32,7 +32,7 @@ from viewlens.llm.components import components
 from viewlens.llm.hashing import mix, shingle_sets
 from viewlens.llm.tables import broadcast_if_small, read, store
 
-HASH_SLICE = 4 << 20
+HASH_SLICE = 3 << 19
 BLOCK = 3000
 
 

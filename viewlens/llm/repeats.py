@@ -28,7 +28,7 @@ from viewlens.llm.tables import BROADCAST_ROWS, read, store
 
 PIECE = 16
 GROUP = 16
-SLICE = 2 << 20
+SLICE = 3 << 19
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:

@@ -134,13 +134,30 @@ def test_live_job_runs_on_a_processing_time_trigger_and_stops(spark, small_dir,
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
-def test_snapshots_rotate_through_a_bounded_number_of_folders(spark, tmp_path):
+def test_every_result_is_kept_and_a_held_one_survives_later_batches(spark, tmp_path):
     path = str(tmp_path / "snapshots")
-    for batch_id in range(7):
-        jobs.write_snapshot(spark.createDataFrame([(batch_id,)], "value int"), path, batch_id, slots=3)
-    assert sorted(p.name for p in (tmp_path / "snapshots").iterdir() if p.name.startswith("slot=")) == [
-        "slot=0", "slot=1", "slot=2"
-    ]
-    assert [r.value for r in jobs.latest_snapshot(spark, path).collect()] == [6]
-    jobs.write_snapshot(spark.createDataFrame([(6,), (60,)], "value int"), path, 6, slots=3)
-    assert sorted(r.value for r in jobs.latest_snapshot(spark, path).collect()) == [6, 60]
+    write = lambda batch_id: jobs.write_batch(spark.createDataFrame([(batch_id,)], "value int"), path, batch_id)
+    for batch_id in range(-1, 11):
+        write(batch_id)
+    held = jobs.latest_snapshot(spark, path)
+    write(11)
+    (tmp_path / "snapshots" / "batch_id=12").mkdir()  # a batch that has not been committed
+    assert [r.value for r in held.collect()] == [10]
+    assert [r.value for r in jobs.latest_snapshot(spark, path).collect()] == [11]
+    assert sorted(r.value for r in jobs.all_batches(spark, path).collect()) == list(range(-1, 12))
+
+
+def test_results_before_any_message_matched(spark, small_dir, tmp_path):
+    events = parse_view_events(load(spark, small_dir, "view_stream").where("false"))
+    events.write.parquet(str(tmp_path / "events"))
+    stream = spark.readStream.schema(events.schema).parquet(str(tmp_path / "events"))
+    table = spark.createDataFrame([], "household_id bigint, cluster int")
+    matched, out = C.attach_segments(stream, table), str(tmp_path / "out")
+    jobs.start_station_lift(matched, f"{out}/lift", f"{out}/c1", available_now=True).awaitTermination()
+    jobs.start_batch_counts(matched, f"{out}/cube", f"{out}/c2", available_now=True).awaitTermination()
+    jobs.start_station_counts(stream, f"{out}/live", f"{out}/c3", available_now=True).awaitTermination()
+    assert jobs.latest_snapshot(spark, f"{out}/lift/counts").count() == 0
+    assert jobs.latest_snapshot(spark, f"{out}/lift/lift").count() == 0
+    assert [tuple(r) for r in jobs.latest_snapshot(spark, f"{out}/lift/summary").collect()] == [(0, 0, 0)]
+    assert C.summed_batch_counts(jobs.all_batches(spark, f"{out}/cube")).count() == 1
+    assert jobs.top_live_stations(spark, f"{out}/live").count() == 0

@@ -3,7 +3,7 @@
 Every query keeps its progress (and, for aggregations, its state) in a checkpoint folder, so stopping and
 starting it again with the same folder neither loses nor double counts a message. ``foreachBatch`` sinks are
 at-least-once, so every write is keyed by the batch id in overwrite mode and a retried batch replaces its own
-output: per-batch results go to ``batch_id=N`` folders, full snapshots rotate through a few slot folders. ``available_now`` processes what the source holds and stops (for replays and
+output: per-batch results go to ``batch_id=N`` folders, and so do full snapshots, of which the newest complete one is read. ``available_now`` processes what the source holds and stops (for replays and
 backfills); otherwise a processing-time trigger runs every ``trigger_seconds``.
 """
 
@@ -46,25 +46,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-# Snapshot sinks rotate through this many folders, so their storage stays bounded however long a stream runs.
-SNAPSHOT_SLOTS = 3
-
-
-def write_snapshot(df: DataFrame, path: str, batch_id: int, slots: int = SNAPSHOT_SLOTS) -> None:
-    """Writes a full snapshot (one that replaces all earlier ones) into one of ``slots`` rotating folders.
-
-    The batch id travels in the rows. Slot ``batch_id mod slots`` is overwritten, so a retried batch rewrites its
-    own slot, and the previous snapshot sits in another slot, intact, while this one is written.
-    """
-    slot = batch_id % slots
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{path}/slot={slot}")
-
-
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The most recent snapshot written under ``path`` by ``write_snapshot``."""
-    table = spark.read.parquet(path)
-    newest = table.agg(F.max("batch_id")).scalar()
-    return table.where(F.col("batch_id") == newest).drop("batch_id", "slot")
+    """The newest complete result under ``path``. Only its own folder is read, so later batches do not disturb it."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    newest = max(int(file.getPath().getParent().getName().removeprefix("batch_id=")) for file in files)
+    return spark.read.parquet(f"{path}/batch_id={newest}")
 
 
 def all_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -80,13 +67,12 @@ def for_each_batch(
     available_now: bool = False,
     trigger_seconds: int = TRIGGER_SECONDS,
 ) -> StreamingQuery:
-    """Runs ``handle(batch, batch_id)`` for each non-empty micro-batch."""
+    """Runs ``handle(batch, batch_id)`` for each micro-batch.
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            handle(batch, batch_id)
-
-    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).outputMode(output_mode)
+    It first runs for a batch without rows, numbered -1, so that results can be read before any message has come.
+    """
+    handle(stream.sparkSession.createDataFrame([], stream.schema), -1)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).outputMode(output_mode)
     return _start(writer, available_now, trigger_seconds)
 
 
@@ -108,9 +94,9 @@ def start_station_lift(
     def handle(snapshot: DataFrame, batch_id: int) -> None:
         snapshot.persist()
         try:
-            write_snapshot(snapshot, f"{out}/counts", batch_id)
-            write_snapshot(C.running_summary(snapshot), f"{out}/summary", batch_id)
-            write_snapshot(C.cumulative_lift(snapshot, n=n, subset=subset), f"{out}/lift", batch_id)
+            write_batch(snapshot, f"{out}/counts", batch_id)
+            write_batch(C.running_summary(snapshot), f"{out}/summary", batch_id)
+            write_batch(C.cumulative_lift(snapshot, n=n, subset=subset), f"{out}/lift", batch_id)
         finally:
             snapshot.unpersist()
 
@@ -122,7 +108,7 @@ def start_station_counts(events: DataFrame, out: str, checkpoint: str, **trigger
     counts = events.groupBy("station_num").agg(F.count(F.lit(1)).alias("views"))
 
     def handle(snapshot: DataFrame, batch_id: int) -> None:
-        write_snapshot(snapshot, out, batch_id)
+        write_batch(snapshot, out, batch_id)
 
     return for_each_batch(counts, handle, checkpoint, output_mode="complete", **trigger)
 

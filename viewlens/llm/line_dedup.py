@@ -115,8 +115,10 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     )
     met = store(met.where("least < most AND owned").select("key", "line", "own", "letters").distinct(), "line-keys")
     segment = met.where("own").select("key", F.col("line").alias("a"), F.col("letters").alias("a_letters"))
-    search = met.select("key", F.col("line").alias("b"), F.col("letters").alias("b_letters"))
-    close = (F.col("a") != F.col("b")) & (_letters_apart("a_letters", "b_letters") <= 2 * edits)
+    search = met.select("key", F.col("line").alias("b"), F.col("letters").alias("b_letters"), F.col("own").alias("b_own"))
+    # Lines that meet by their own segments would meet twice, once in each role.
+    once = F.when(F.col("b_own"), F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b"))
+    close = once & (_letters_apart("a_letters", "b_letters") <= 2 * edits)
     pairs = segment.join(search, (segment["key"] == search["key"]) & close).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same
-from viewlens.operators.profiling import approx_distinct_counts
+from viewlens.operators.profiling import approx_distinct_counts, orphans
 from viewlens.plans import ingest, reference_sql
 from viewlens.sources import load
 
@@ -153,3 +153,33 @@ def test_approx_market_devices_within_tolerance(spark, medium_dir):
     assert set(got) == set(exact)
     for key, true in exact.items():
         assert got[key] == true if true < 100 else abs(got[key] - true) <= 0.05 * true
+
+
+def test_large_groups_are_estimated_within_tolerance(spark):
+    large = spark.range(100_000).select(F.lit("large").alias("g"), F.col("id").cast("string").alias("v"))
+    small = spark.createDataFrame([("small", ""), ("small", "x"), ("small", "x"), ("small", None)], "g string, v string")
+    got = {r.g: r.n for r in approx_distinct_counts(large.unionByName(small), "g", "v", "n").collect()}
+    assert got["large"] == pytest.approx(100_000, rel=0.05) and got["small"] == 2
+
+
+def test_orphans_on_hand_worked_rows(spark):
+    child = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), (None,)], "k string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
+    assert orphans("x.k", child, "y.k", parent).collect() == [("x.k", "y.k", 5, 1, 3, 2)]
+    assert orphans("x.k", child.where("false"), "y.k", parent).collect() == [("x.k", "y.k", 0, 0, 0, 0)]
+
+
+def test_viewing_is_loaded_from_comma_text(spark, tmp_path):
+    # Made-up viewing lines.
+    (tmp_path / "viewing.csv").write_text(
+        "mso_code,device_id,event_date,event_time,station_num,prog_code\n"
+        "M1,d1,20260105,93000,5,EP1\nM1,d1,20260105,93000,6,EP1\nM1,d2,20260105,93000,5,\n"
+    )
+    (tmp_path / "views.csv").write_text(
+        "device_id,event_date,event_time,station_num,prog_code,household_id\n"
+        "d1,20260105,93000,5,EP1,42\nd2,20260105,93000,5,,42\n"
+    )
+    viewing = ingest.run_load_viewing(spark, str(tmp_path / "viewing.csv"), str(tmp_path / "out"))
+    assert sorted((r.device_id, r.prog_code) for r in viewing.collect()) == [("d1", "EP1"), ("d2", None)]
+    views = ingest.run_load_station_views(spark, str(tmp_path / "views.csv"), str(tmp_path / "out"))
+    assert [(r.device_id, r.household_id) for r in views.collect()] == [("d1", 42)]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.comparison import assert_same
+from viewlens.operators import rules
 from viewlens.plans import reference_sql, suspicious
+from viewlens.sources import load
 
 QUERIES = {
     "longer_than_average": suspicious.longer_than_average,
@@ -47,3 +49,12 @@ def test_suspicious_job_writes_the_scores_and_a_consistent_report(spark, small_d
     above = ratios.where(F.col("ratio") > 0.4).count()
     assert report and all(r.titles_above == above for r in report)
     assert len(report) == min(20, above)
+
+
+def test_score_follows_changed_settings(spark, small_dir):
+    inputs = [load(spark, small_dir, name) for name in ("airings", "viewing", "devices", "households")]
+    changed = rules.score_airings(*inputs, make="90", genres=("Music",)).collect()
+    owners = {r.prog_code: r.flag for r in rules.watched_by("vehicle_owner", *inputs, make="90").collect()}
+    assert all(r.cond2 == owners[r.prog_code] for r in changed)
+    music = rules.has_listed_genre(inputs[0], ("Music",)).where("has_listed_genre").count()
+    assert sum(r.cond6 for r in changed) == music

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same
 from viewlens.operators import segments
 from viewlens.plans import reference_sql, segmentation
+from viewlens.sources import load
 
 QUERIES = {
     "scale_min_max": segmentation.scale_min_max,
@@ -90,12 +91,48 @@ def test_rank_within_groups_numbers_copies_and_large_groups(spark):
     assert counts == {(0, "Full"): 51, (0, "3rds"): 17, (0, "17ths"): 3, (1, "Full"): 3, (1, "3rds"): 1}
 
 
-def test_expand_copies_splits_large_counts(spark, monkeypatch):
-    monkeypatch.setattr(segments, "COPY_CHUNK", 4)
-    starts = spark.createDataFrame([(1, 1, 10), (2, 11, 3)], "k int, first long, copies long")
-    got = sorted((r.k, r.p) for r in segments.expand_copies(starts, ["k"], "p").collect())
-    assert got == [(1, i) for i in range(1, 11)] + [(2, 11), (2, 12), (2, 13)]
-    assert segments.expand_copies(starts, ["k"], "p").where(F.col("p").isNull()).count() == 0
+def test_copies_of_a_row_are_numbered_across_partitions(spark, tmp_path):
+    spark.range(3000).select(F.lit(0).alias("k"), F.lit(1.5).alias("d")).write.parquet(str(tmp_path / "rows"))
+    ranked = segments.rank_within_groups(spark.read.parquet(str(tmp_path / "rows")), "k", ["d"], "p", partitions=4)
+    assert sorted(r.p for r in ranked.collect()) == list(range(1, 3001))
+
+
+def test_without_complete_profiles_there_are_no_rows(spark, small_dir, tmp_path):
+    incomplete = load(spark, small_dir, "profiles").where(F.col("net_worth").isNull())
+    incomplete.write.parquet(str(tmp_path / "profiles.parquet"))
+    for job in (
+        segmentation.household_features, segmentation.one_hot, segmentation.project_pca,
+        segmentation.projection_density, segmentation.fit_clusters, segmentation.centroid_distance,
+        segmentation.cluster_sizes, segmentation.systematic_subsets, segmentation.fitted_segment_profiles,
+    ):
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__
+
+
+def test_weekly_lift_on_hand_worked_rows(spark):
+    subsets = spark.createDataFrame([(1, 0, "Full")], "household_id bigint, cluster int, subset_type string")
+    events = spark.createDataFrame(
+        [
+            (1, "20260105", 10), (1, "20260111", 20), (2, "20260107", 10), (2, "20260107", 10),  # Monday to Sunday
+            (1, "20260112", 10),  # the next Monday
+            (1, "2026011", 10), (1, "20260231", 30),  # no dates
+        ],
+        "household_id bigint, event_date string, station_num int",
+    )
+    got = sorted(
+        (str(r.week_start), r.station_num, r.subset_rating, r.general_rating, r.diff_rank)
+        for r in segments.weekly_station_lift(subsets, events).collect()
+    )
+    assert got == [
+        ("2026-01-05", 10, 50.0, 75.0, -25.0), ("2026-01-05", 20, 50.0, 25.0, 25.0), ("2026-01-12", 10, 100.0, 100.0, 0.0)
+    ]
+
+
+def test_fitted_segments_are_described_over_all_complete_profiles(spark, small_dir):
+    rows = segmentation.fitted_segment_profiles(spark, small_dir).collect()
+    complete = load(spark, small_dir, "profiles").dropna()
+    assert sum(r.households for r in rows) == complete.count()
+    mean = sum(r.households * r.net_worth for r in rows) / complete.count()
+    assert mean == pytest.approx(complete.agg(F.avg("net_worth")).first()[0])
 
 
 def test_segmentation_job_writes_its_tables_and_ranks_at_most_seven(spark, small_dir, tmp_path):

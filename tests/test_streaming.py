@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same
 from viewlens import schemas
 from viewlens.plans import reference_sql, streams
+from viewlens.plans.segmentation import fit_segments
 from viewlens.sources import load
 from viewlens.sources.topics import archive_topic, kafka_options, replay_topic
 from viewlens.streaming import counts as C
@@ -161,3 +162,19 @@ def test_results_before_any_message_matched(spark, small_dir, tmp_path):
     assert [tuple(r) for r in jobs.latest_snapshot(spark, f"{out}/lift/summary").collect()] == [(0, 0, 0)]
     assert C.summed_batch_counts(jobs.all_batches(spark, f"{out}/cube")).count() == 1
     assert jobs.top_live_stations(spark, f"{out}/live").count() == 0
+
+
+def test_live_segment_job_resumes_after_a_stop(spark, small_dir, tmp_path):
+    subsets = fit_segments(spark, small_dir, str(tmp_path / "segments"))
+    records, topic, out = load(spark, small_dir, "view_stream"), str(tmp_path / "topic"), str(tmp_path / "out")
+    for part in (0, 1):
+        records.where(F.col("offset") % 2 == part).write.mode("append").parquet(topic)
+        streams.start_segment_stations(
+            replay_topic(spark, topic), subsets, out, str(tmp_path / "checkpoint"), available_now=True
+        ).awaitTermination()
+    matched = C.attach_segments(parse_view_events(records), subsets.where(F.col("subset_type") == "3rds"))
+    expected = C.cumulative_lift(C.running_counts(matched)).collect()
+    assert sorted(map(tuple, jobs.latest_snapshot(spark, f"{out}/lift").collect()), key=str) == sorted(
+        map(tuple, expected), key=str
+    )
+    assert {p.name for p in (tmp_path / "out" / "lift").iterdir()} >= {"batch_id=0", "batch_id=1"}

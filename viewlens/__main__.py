@@ -25,12 +25,16 @@ JOBS = {
     "allocate_genres": wealth.allocate_genres,
     "household_segmentation": segmentation.household_segmentation,
     "segment_profiles": segmentation.segment_profiles,
+    "fitted_segment_profiles": segmentation.fitted_segment_profiles,
+    "weekly_station_lift": segmentation.weekly_station_lift,
     "streaming_station_lift": streams.streaming_station_lift,
+    "live_segment_stations": streams.live_segment_stations,
     "load_airings": ingest.load_airings,
     "load_households": ingest.load_households,
     "load_devices": ingest.load_devices,
     "load_profiles": ingest.load_profiles,
     "dataset_profile": ingest.dataset_profile,
+    "orphan_report": ingest.orphan_report,
 }
 
 

@@ -32,22 +32,35 @@ def dataset_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return result
 
 
-def approx_distinct_counts(
-    df: DataFrame, group: str, column: str, name: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct non-NULL ``column`` values per non-NULL ``group``: estimated, and exact for small groups.
-
-    Large groups get a HyperLogLog++ estimate (relative standard deviation ``rsd``; a hot group costs one small
-    sketch per task, merged once). Groups whose estimate is below ``exact_below`` are counted exactly in a second,
-    semi-joined pass, so small counts are never off; the threshold sits far above the point (100) below which
-    exactness is required, leaving a margin for the estimate's error.
+def approx_distinct_counts(df: DataFrame, group: str, column: str, name: str) -> DataFrame:
+    """Distinct non-NULL ``column`` values per non-NULL ``group``, estimated in one pass.
+
+    A theta sketch of 2^14 entries is exact until it is full and about 1% off beyond. A hot group costs one sketch
+    per task, merged once. The sketch skips empty text, which is a value here, so every value gets a prefix.
     """
-    rows = df.where(F.col(group).isNotNull()).select(group, column)
-    estimates = rows.groupBy(group).agg(F.approx_count_distinct(column, rsd).alias("estimate"))
-    small = estimates.where(F.col("estimate") < exact_below).select(group)
-    exact = (
-        rows.join(small, group, "left_semi").groupBy(group).agg(F.count_distinct(column).alias("exact"))
-    )
-    return estimates.join(exact, group, "left").select(
-        group, F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias(name)
+    value = F.concat(F.lit("="), F.col(column).cast("string"))
+    return (
+        df.where(F.col(group).isNotNull())
+        .groupBy(group)
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg(value, 14)).cast("bigint").alias(name))
     )
+
+
+def orphans(child: str, child_keys: DataFrame, parent: str, parent_keys: DataFrame) -> DataFrame:
+    """One row on the link from ``child`` to ``parent``: rows, NULL keys, and rows and keys without a partner.
+
+    Both frames hold only their key. Keys are counted before the join, so a hot key meets its partner once.
+    """
+    counted = child_keys.toDF("key").groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
+    known = parent_keys.toDF("key").where(F.col("key").isNotNull()).distinct().withColumn("known", F.lit(True))
+    lost = F.col("key").isNotNull() & F.col("known").isNull()
+
+    def rows_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0)).cast("bigint")
+
+    return counted.join(known, "key", "left").agg(
+        rows_where(F.lit(True)).alias("row_count"),
+        rows_where(F.col("key").isNull()).alias("null_keys"),
+        rows_where(lost).alias("unmatched_rows"),
+        F.count_if(lost).alias("unmatched_keys"),
+    ).select(F.lit(child).alias("child"), F.lit(parent).alias("parent"), "*")

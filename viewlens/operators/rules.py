@@ -201,16 +201,24 @@ def watched_by(
 
 
 def score_airings(
-    airings: DataFrame, viewing: DataFrame, devices: DataFrame, households: DataFrame, at_least: int = 4
+    airings: DataFrame,
+    viewing: DataFrame,
+    devices: DataFrame,
+    households: DataFrame,
+    at_least: int = 4,
+    genres: Sequence[str] = LISTED_GENRES,
+    words: Sequence[str] = LISTED_WORDS,
+    **audience_settings,
 ) -> DataFrame:
     """Every distinct airing with its seven rule flags, the number met and whether it is malicious.
 
     num_true is NULL when a flag is NULL (only a NULL duration does that); is_malicious is num_true >= at_least.
+    ``audience_settings`` are those of ``household_flags``: make, adults, max_gap, more_than and distinct_devices.
     """
     # The base rows, the mean duration and the Friday flags all start from the same distinct airings, so Spark
     # de-duplicates the schedule once and reuses that exchange.
     base = distinct_airings(airings)
-    audience = program_audience_flags(viewing, devices, households)
+    audience = program_audience_flags(viewing, devices, households, **audience_settings)
     friday = _friday_flags(base).withColumnRenamed("flag", "cond4")
     tokens = F.transform(genre_tokens("genre"), lambda x: F.trim(x))
     scored = (
@@ -223,8 +231,8 @@ def score_airings(
             F.coalesce(F.col("close_age_pair"), F.lit(False)).alias("cond3"),
             F.coalesce(F.col("cond4"), F.lit(False)).alias("cond4"),
             F.coalesce(F.col("low_income_many_devices"), F.lit(False)).alias("cond5"),
-            has_any(tokens, LISTED_GENRES).alias("cond6"),
-            (distinct_matches(title_words("title"), LISTED_WORDS) >= 2).alias("cond7"),
+            has_any(tokens, tuple(genres)).alias("cond6"),
+            (distinct_matches(title_words("title"), tuple(words)) >= 2).alias("cond7"),
         )
     )
     num_true = None

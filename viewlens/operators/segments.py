@@ -21,6 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlens.functions.schedule import airing_start
 from viewlens.operators.cleaning import complete_rows
 from viewlens.operators.measures import share_percent, top_per_group
 from viewlens.schemas import PROFILE_CATEGORICAL, PROFILE_NUMERIC
@@ -63,6 +64,15 @@ def category_encoder(categorical: Sequence[str] = PROFILE_CATEGORICAL) -> Pipeli
     )
 
 
+def with_category_blocks(complete: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """Adds each categorical column's one-hot block as an array; without rows there are no labels to fit."""
+    names = _onehot_cols(categorical)
+    if complete.isEmpty():
+        return complete.withColumns({c: F.array().cast("array<double>") for c in names})
+    encoded = category_encoder(categorical).fit(complete).transform(complete)
+    return encoded.withColumns({c: vector_to_array(F.col(c)) for c in names})
+
+
 def complete_profiles(profiles: DataFrame) -> DataFrame:
     """Profile rows with no missing value in any column; repeats stay."""
     return complete_rows(profiles)
@@ -94,10 +104,8 @@ def household_features(
     """(household_id, features array<double>) for every complete profile row: six scaled numbers, then the
     one-hot blocks."""
     complete = complete_profiles(profiles)
-    encoded = category_encoder(categorical).fit(complete).transform(complete)
-    blocks = [vector_to_array(F.col(c)) for c in _onehot_cols(categorical)]
-    return encoded.select(
-        "household_id", F.concat(F.array(*_scaled(complete, numeric)), *blocks).alias("features")
+    return with_category_blocks(complete, categorical).select(
+        "household_id", F.concat(F.array(*_scaled(complete, numeric)), *_onehot_cols(categorical)).alias("features")
     )
 
 
@@ -108,10 +116,8 @@ def profile_features(
 ) -> DataFrame:
     """Complete profile rows with all their columns plus ``features``, for reports that need both."""
     complete = complete_profiles(profiles)
-    encoded = category_encoder(categorical).fit(complete).transform(complete)
-    blocks = [vector_to_array(F.col(c)) for c in _onehot_cols(categorical)]
-    return encoded.select(
-        *complete.columns, F.concat(F.array(*_scaled(complete, numeric)), *blocks).alias("features")
+    return with_category_blocks(complete, categorical).select(
+        *complete.columns, F.concat(F.array(*_scaled(complete, numeric)), *_onehot_cols(categorical)).alias("features")
     )
 
 
@@ -169,14 +175,10 @@ def label_frequencies(profiles: DataFrame, categorical: Sequence[str] = PROFILE_
 def one_hot(profiles: DataFrame, categorical: Sequence[str] = PROFILE_CATEGORICAL) -> DataFrame:
     """(household_id, column_name, vector array<double>): one row per complete row and categorical column."""
     complete = complete_profiles(profiles)
-    encoded = category_encoder(categorical).fit(complete).transform(complete)
     blocks = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), vector_to_array(F.col(f"{c}_onehot")).alias("vector"))
-            for c in categorical
-        ]
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_onehot").alias("vector")) for c in categorical]
     )
-    return encoded.select("household_id", F.explode(blocks).alias("block")).select(
+    return with_category_blocks(complete, categorical).select("household_id", F.explode(blocks).alias("block")).select(
         "household_id", "block.column_name", "block.vector"
     )
 
@@ -217,20 +219,34 @@ def lowest_id_centres(features: DataFrame, k: int = 6) -> list[list[float]]:
 def assign_clusters(features: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Adds cluster (nearest centre by squared distance rounded to 9 places, ties to the lowest) and
     distance_from_centroid (Euclidean, computed in double and stored as a 32-bit float)."""
-    distances = [squared_distance(F.col("features"), c) for c in centres]
-    candidates = F.array(
-        *[F.struct(F.round(d, 9).alias("rounded"), F.lit(i).alias("cluster")) for i, d in enumerate(distances)]
+    distances = F.array(*[squared_distance(F.col("features"), c) for c in centres]).cast("array<double>")
+    candidates = F.transform(
+        distances,
+        lambda d, i: F.struct(F.round(d, 9).alias("rounded"), i.alias("cluster"), d.alias("squared")),
     )
-    with_cluster = features.withColumn("cluster", F.array_min(candidates)["cluster"].cast("int"))
-    own = F.element_at(F.array(*distances), F.col("cluster") + 1)
-    return with_cluster.withColumn("distance_from_centroid", F.sqrt(own).cast("float"))
+    return features.withColumn("nearest", F.array_min(candidates)).select(
+        *features.columns,
+        F.col("nearest.cluster").cast("int").alias("cluster"),
+        F.sqrt("nearest.squared").cast("float").alias("distance_from_centroid"),
+    )
+
 
+def fit_clusters(
+    features: DataFrame, k: int = 6, seed: int = 3, max_iter: int = 20, starts: int = 1
+) -> list[list[float]]:
+    """Fits k-means (parallel k-means++ start) on the full feature vectors and returns the centres.
 
-def fit_clusters(features: DataFrame, k: int = 6, seed: int = 3, max_iter: int = 20) -> list[list[float]]:
-    """Fits k-means (parallel k-means++ start) on the full feature vectors and returns the centres."""
+    Of several ``starts``, seeded ``seed``, ``seed`` + 1 and so on, the fit with the lowest cost wins. Without rows
+    there are no centres.
+    """
+    if features.isEmpty():
+        return []
     vectors = features.select(array_to_vector("features").alias("feature_vector"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="feature_vector").fit(vectors)
-    return [list(map(float, c)) for c in model.clusterCenters()]
+    models = [
+        KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="feature_vector").fit(vectors) for i in range(starts)
+    ]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [list(map(float, c)) for c in best.clusterCenters()]
 
 
 def centres_frame(spark, centres: Sequence[Sequence[float]]) -> DataFrame:
@@ -268,6 +284,8 @@ def principal_components(features: DataFrame, k: int = 2) -> np.ndarray:
 
 def project_pca(features: DataFrame, k: int = 2) -> DataFrame:
     """(household_id, pc1, pc2, ...): dot products of the uncentred features with the components."""
+    if features.isEmpty():
+        return features.select("household_id", *[F.lit(None).cast("double").alias(f"pc{j + 1}") for j in range(k)])
     pc = principal_components(features, k)
     return features.select(
         "household_id", *[dot(F.col("features"), pc[:, j]).alias(f"pc{j + 1}") for j in range(pc.shape[1])]
@@ -300,68 +318,37 @@ def rank_within_groups(
     """Adds ``name``: the 1-based row number within ``group`` by ``order`` (ascending), without sorting a group in
     one task.
 
-    Identical keys collapse to one row with a count first. The keys are range-partitioned on (group, order), so
-    each partition holds a contiguous stretch of the global order, and the partition number is fixed by a
-    checkpoint. A running count per (partition, group) then needs at most one partition's rows in a task; the
-    totals of earlier partitions (a table of at most partitions + groups rows) are added as offsets. Rows with
-    equal keys take consecutive numbers. The output holds ``group``, ``order`` and ``name``; keys must be unique
-    apart from exact copies of a row.
+    The rows are range-partitioned on (group, order) and a seeded random number, which spreads copies of a row, so
+    each partition holds a contiguous stretch of the global order. A checkpoint fixes the partition number. Rows are
+    numbered per (partition, group), and the totals of earlier partitions (a table of at most partitions x groups
+    rows) are added as offsets. Rows with equal keys take consecutive numbers. The output holds ``group``, ``order``
+    and ``name``.
+
+    ``df`` should come from a stored table without a shuffle in between, so that a retried task draws the same
+    random numbers.
     """
     keys = [group, *order]
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .repartitionByRange(parts, *keys)
-        .withColumn("part", F.spark_partition_id())
+        df.select(*keys, F.rand(seed=7).alias("spread"))
+        .repartitionByRange(parts, *keys, "spread")
+        .select(*keys, F.spark_partition_id().alias("part"))
         .checkpoint()
     )
     earlier = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("part", group)
-        .agg(F.sum("copies").alias("part_total"))
-        .withColumn("offset", F.coalesce(F.sum("part_total").over(earlier), F.lit(0)))
-        .select("part", group, "offset")
+        .agg(F.count(F.lit(1)).alias("part_total"))
+        .select("part", group, F.coalesce(F.sum("part_total").over(earlier), F.lit(0)).alias("offset"))
     )
-    running = Window.partitionBy("part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    starts = (
-        ranged.withColumn("local_end", F.sum("copies").over(running))
+    local = F.row_number().over(Window.partitionBy("part", group).orderBy(*order))
+    return (
+        ranged.withColumn("local", local)
         .join(offsets, ["part", group], "inner")
-        .withColumn("first", F.col("offset") + F.col("local_end") - F.col("copies") + 1)
-    )
-    return expand_copies(starts, keys, name)
-
-
-# Copies of one key expanded in a single step; larger counts are split into chunks spread over tasks first.
-COPY_CHUNK = 100_000
-
-
-def expand_copies(starts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Turns (keys, first, copies) into ``copies`` rows numbered first, first + 1, ..."""
-    small = (
-        starts.where(F.col("copies") <= COPY_CHUNK)
-        .select(*keys, "first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("step"))
-        .select(*keys, (F.col("first") + F.col("step")).cast("int").alias(name))
+        .select(*keys, (F.col("offset") + F.col("local")).cast("int").alias(name))
     )
-    chunked = (
-        starts.where(F.col("copies") > COPY_CHUNK)
-        .select(
-            *keys,
-            "first",
-            "copies",
-            F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / COPY_CHUNK))).alias("chunk"),
-        )
-        .repartition(*keys, "chunk")
-    )
-    low = F.col("chunk") * COPY_CHUNK
-    high = F.least(low + COPY_CHUNK, F.col("copies")) - 1
-    big = (
-        chunked.select(*keys, "first", F.explode(F.sequence(low, high)).alias("step"))
-        .select(*keys, (F.col("first") + F.col("step")).cast("int").alias(name))
-    )
-    return small.unionByName(big)
 
 
 def systematic_subsets(assigned: DataFrame, steps: Sequence[tuple[str, int]] = SUBSET_STEPS) -> DataFrame:
@@ -425,6 +412,40 @@ def station_lift(subsets: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def weekly_station_lift(subsets: DataFrame, events: DataFrame) -> DataFrame:
+    """``station_lift`` for each week, named by its Monday; events without a real yyyyMMdd date count nowhere."""
+    day = airing_start("event_date", F.lit("000000")).cast("date")
+    per_home = (
+        events.withColumn("week_start", F.next_day(F.date_sub(day, 7), "Mon"))
+        .where(F.col("week_start").isNotNull())
+        .groupBy("household_id", "week_start", "station_num")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+
+    def rated(counts: DataFrame, group: list[str], name: str) -> DataFrame:
+        total = F.sum("events").over(Window.partitionBy(*group))
+        return (
+            counts.groupBy(*group, "station_num")
+            .agg(F.sum("events").alias("events"))
+            .select(*group, "station_num", share_percent(F.col("events"), total).alias(name))
+        )
+
+    watched = subsets.select("household_id", "cluster", "subset_type").join(per_home, "household_id", "inner")
+    return (
+        rated(watched, ["week_start", "cluster", "subset_type"], "subset_rating")
+        .join(rated(per_home, ["week_start"], "general_rating"), ["week_start", "station_num"], "inner")
+        .select(
+            "week_start",
+            "cluster",
+            "subset_type",
+            "station_num",
+            "subset_rating",
+            "general_rating",
+            (F.col("subset_rating") - F.col("general_rating")).alias("diff_rank"),
+        )
+    )
+
+
 def top_stations(lift: DataFrame, n: int = 7) -> DataFrame:
     """The ``n`` stations with the highest lift per (cluster, subset_type), ties by station, ranked from 1."""
     order = [F.col("diff_rank").desc(), F.col("station_num").asc_nulls_last()]

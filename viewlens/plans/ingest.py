@@ -7,14 +7,18 @@ scans of the written tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens import schemas
+from viewlens.functions.codes import household_number
 from viewlens.operators import cleaning, profiling
 from viewlens.operators.audience import counting_devices
 from viewlens.session import run_folder
 from viewlens.sources import load, read_dataset, read_delimited, table_path, write_delimited, write_table
+from viewlens.streaming.events import parse_view_events
 
 INPUTS = ("airings", "households", "devices", "viewing", "profiles", "station_views", "view_stream")
 
@@ -94,6 +98,26 @@ def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.dataset_profile({name: load(spark, folder, name) for name in INPUTS})
 
 
+def orphan_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For every link between the inputs, the rows and keys without a partner, which joins drop silently."""
+    tables = {name: load(spark, folder, name) for name in INPUTS}
+    tables["view_stream"] = parse_view_events(tables["view_stream"])
+    tables["households"] = tables["households"].select(household_number("household_id").alias("household_id"))
+    links = [
+        ("viewing", "devices", "device_id"),
+        ("viewing", "airings", "prog_code"),
+        ("devices", "households", "household_id"),
+        ("profiles", "households", "household_id"),
+        ("station_views", "profiles", "household_id"),
+        ("view_stream", "profiles", "household_id"),
+    ]
+    reports = [
+        profiling.orphans(f"{child}.{key}", tables[child].select(key), f"{parent}.{key}", tables[parent].select(key))
+        for child, parent, key in links
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def approx_station_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct devices per station over the whole viewing table."""
     return profiling.approx_distinct_counts(load(spark, folder, "viewing"), "station_num", "device_id", "devices")

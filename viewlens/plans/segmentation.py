@@ -12,12 +12,16 @@ ids. Their results are then reproducible, which fitted k-means centres are not a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewlens.operators import segments
+from viewlens.schemas import PROFILE_CATEGORICAL, PROFILE_NUMERIC
 from viewlens.session import checkpoint_root, run_folder
 from viewlens.sources import load, write_table
 
 SEGMENTS = 6
+# Fits tried where the segments are kept or described; the best one is used.
+STARTS = 3
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,17 +128,43 @@ def top_stations(spark: SparkSession, folder: str) -> DataFrame:
     return segments.top_stations(segments.station_lift(given_subsets(spark, folder), _events(spark, folder)), n=7)
 
 
-def run(spark: SparkSession, folder: str, out: str, k: int = SEGMENTS, seed: int = 3, n: int = 7) -> DataFrame:
-    """The segmentation job: writes features, centres, assignments, subsets and the top stations under ``out``."""
+def weekly_station_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subset's share of viewing per station against everyone's, week by week."""
+    return segments.weekly_station_lift(given_subsets(spark, folder), _events(spark, folder))
+
+
+def fitted_segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Centre, size, mean numbers and most common labels of six fitted segments, so that each can be named."""
+    checkpoint_root(spark)
+    rows = segments.profile_features(load(spark, folder, "profiles")).checkpoint()
+    centres = segments.fit_clusters(rows, k=SEGMENTS, starts=STARTS)
+    described = segments.segment_profiles(segments.assign_clusters(rows, centres))
+    return segments.centres_frame(spark, centres).join(described, "cluster", "inner").select(
+        "cluster",
+        "centre",
+        "households",
+        *[F.col(f"avg_{c}").alias(c) for c in PROFILE_NUMERIC],
+        *[F.col(f"top_{c}").alias(c) for c in PROFILE_CATEGORICAL],
+    )
+
+
+def fit_segments(
+    spark: SparkSession, folder: str, out: str, k: int = SEGMENTS, seed: int = 3, starts: int = 1
+) -> DataFrame:
+    """Fits segments and writes features, centres, assignments and subsets under ``out``; returns the subsets."""
     features = write_table(_features(spark, folder), f"{out}/features")
-    centres = segments.fit_clusters(features, k=k, seed=seed)
+    centres = segments.fit_clusters(features, k=k, seed=seed, starts=starts)
     write_table(segments.centres_frame(spark, centres), f"{out}/centres")
     assigned = write_table(
         segments.assign_clusters(features, centres).select("household_id", "cluster", "distance_from_centroid"),
         f"{out}/assignments",
     )
-    subsets = write_table(segments.systematic_subsets(assigned), f"{out}/subsets")
-    lift = segments.station_lift(subsets, _events(spark, folder))
+    return write_table(segments.systematic_subsets(assigned), f"{out}/subsets")
+
+
+def run(spark: SparkSession, folder: str, out: str, k: int = SEGMENTS, seed: int = 3, n: int = 7) -> DataFrame:
+    """The segmentation job: fits the segments and writes their subsets' top stations, all under ``out``."""
+    lift = segments.station_lift(fit_segments(spark, folder, out, k=k, seed=seed), _events(spark, folder))
     return write_table(segments.top_stations(lift, n=n), f"{out}/top_stations")
 
 

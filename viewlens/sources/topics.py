@@ -52,14 +52,17 @@ def archive_topic(records: DataFrame, folder: str, max_records: int = MAX_RECORD
     return folder
 
 
-def replay_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived topic as a stream, one archive file (at most the batch limit of records) per micro-batch."""
-    return (
-        spark.readStream.schema(schemas.VIEW_STREAM)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-        .select(*schemas.VIEW_STREAM.fieldNames())
-    )
+def replay_topic(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Stored topic records (a Parquet file or a folder of them) as a stream.
+
+    ``files_per_batch`` limits a micro-batch to so many files, so a topic archived by ``archive_topic`` keeps its
+    limit of records; None sets no limit. The path is given as a pattern because the file stream takes a plain one to be a folder.
+    """
+    reader = spark.readStream.schema(schemas.VIEW_STREAM)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.parquet(f"{parent}/{{{name}}}").select(*schemas.VIEW_STREAM.fieldNames())
 
 
 def payload_text(value: str = "value"):

@@ -16,8 +16,8 @@ from viewlens.sources.topics import payload_text
 NUMERIC_FIELDS = (2, 3, 4, 6)
 
 
-def _fields() -> Column:
-    return F.split(payload_text(), ",")
+def _fields(value: str = "value") -> Column:
+    return F.split(payload_text(value), ",")
 
 
 def _field(i: int) -> Column:
@@ -49,7 +49,7 @@ def bad_record_reason(value: str = "value") -> Column:
     'non_ascii' (a byte above 127), 'too_few_fields' (under six), 'bad_number' (a numeric field present but not
     all ASCII digits), 'missing_field' (one of the first six fields empty).
     """
-    fields = _fields()
+    fields = _fields(value)
     ascii_only = F.hex(F.col(value)).rlike(r"^([0-7][0-9A-F])*\z")
     bad_number = F.lit(False)
     for i in NUMERIC_FIELDS:

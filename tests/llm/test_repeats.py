@@ -35,5 +35,21 @@ def test_removed_bytes(spark, seed, length):
         assert len(r.spans or []) == sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
 
 
+def test_passages_just_around_the_length(spark):
+    rng = random.Random(0)
+    noise = lambda low, high: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=rng.randrange(low, high)))
+    texts = []
+    for _ in range(4000):
+        passage = noise(384, 460)
+        texts += [noise(0, 200) + passage + noise(0, 200) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+    counts = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
+    for r in repeats.without_repeats(docs).collect():
+        text = texts[r.doc_id]
+        starts = [i for i in range(len(text) - 399) if counts[text[i : i + 400]] > 1]
+        left = text[: starts[0]] + text[starts[-1] + 400 :] if starts else text
+        assert bytes(r.left).decode() == left, r.doc_id
+
+
 def test_no_rows(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id int, text string")).collect() == []

@@ -110,14 +110,12 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         top = piece - group * GROUP  # the last start of the group; its first is GROUP - 1 before
         begin = top - GROUP + 1
         shared = mix(stretch_hashes(sums, start + top, start + begin + length) + group.astype(np.uint64))
-        inside = (begin >= 0) & (start + top + length <= offsets[places + 1])
-        covered = stretch_hashes(sums, start + np.maximum(begin, 0), np.minimum(start + top + length, offsets[places + 1]))
-        # What would reach beyond its document is made unique by a number of its own.
-        own = mix(shared + np.arange(len(each)).astype(np.uint64) + np.uint64(np.random.default_rng().integers(1 << 62)))
-        return (
-            places, shared, np.where(inside, covered, own),
-            np.maximum(begin, first[each]), np.minimum(top, last[each]),
-        )
+        from_, to = start + np.maximum(begin, 0), np.minimum(start + top + length, offsets[places + 1])
+        # Two pieces of a text can look after parts of the same group. The group's number, and how far it is cut off at
+        # either end of the text, keep such a place from being counted as a repeat of itself.
+        own = (group * length + np.maximum(-begin, 0)) * 2 * length + start + top + length - to
+        covered = mix(stretch_hashes(sums, from_, to) + own.astype(np.uint64))
+        return places, shared, covered, np.maximum(begin, first[each]), np.minimum(top, last[each])
 
     rows = _hashed(_beside(docs, found), groups, "shared bigint, covered bigint, first bigint, last bigint")
     rows = store(rows, "repeat-groups").withColumn("all", _again("covered"))

@@ -16,6 +16,7 @@ JOBS = {
     "suspicious_titles": suspicious.suspicious_titles,
     "score_airings": suspicious.score_airings,
     "suspicious_viewing_by_market": suspicious.suspicious_viewing_by_market,
+    "tune_suspicion_rules": suspicious.tune_suspicion_rules,
     "audience_report": audience.audience_report,
     "top_genres": audience.top_genres,
     "top_markets": audience.top_markets,

@@ -169,7 +169,10 @@ def program_audience_flags(
     **params,
 ) -> DataFrame:
     """Programs watched by a device of a flagged household: (prog_code, one flag per rule); unflagged absent."""
-    flagged = household_flags(households, devices, rules=rules, **params)
+    return _watched_flags(viewing, devices, household_flags(households, devices, rules=rules, **params), rules)
+
+
+def _watched_flags(viewing: DataFrame, devices: DataFrame, flagged: DataFrame, rules: Sequence[str]) -> DataFrame:
     device_flags = (
         device_links(devices)
         .join(flagged, F.col("household_id") == F.col("household_number"), "inner")
@@ -242,6 +245,73 @@ def score_airings(
     return scored.withColumn("num_true", num_true).withColumn("is_malicious", F.col("num_true") >= at_least)
 
 
+def changed_audience_flags(
+    viewing: DataFrame, devices: DataFrame, households: DataFrame, changes: dict[str, tuple[str, dict]]
+) -> DataFrame:
+    """(prog_code, one flag per change), where a change names an audience rule and the settings it is judged by.
+
+    All changes share one pass over viewing; programs without any flag are absent.
+    """
+    flagged = None
+    for name, (rule, settings) in changes.items():
+        one = household_flags(households, devices, rules=(rule,), **settings).withColumnRenamed(rule, name)
+        flagged = one if flagged is None else flagged.unionByName(one, allowMissingColumns=True)
+    return _watched_flags(viewing, devices, flagged, tuple(changes))
+
+
+def setting_effects(
+    scored: DataFrame,
+    viewing: DataFrame,
+    devices: DataFrame,
+    households: DataFrame,
+    at_least: int = 4,
+    above: float = 0.4,
+) -> DataFrame:
+    """Malicious airings and suspicious titles when one setting of the rules changes: a row per (setting, value).
+
+    ``scored`` holds the stored airings with their flags under the usual settings, in the row ('none', '').
+    """
+    audience = {
+        ("vehicle_make", "90"): ("cond2", "vehicle_owner", {"make": "90"}),
+        ("max_age_gap", "3"): ("cond3", "close_age_pair", {"max_gap": 3}),
+        ("max_age_gap", "10"): ("cond3", "close_age_pair", {"max_gap": 10}),
+        ("devices_above", "2"): ("cond5", "low_income_many_devices", {"more_than": 2}),
+        ("devices_above", "5"): ("cond5", "low_income_many_devices", {"more_than": 5}),
+    }
+    changes = {"_".join(key): (rule, settings) for key, (_, rule, settings) in audience.items()}
+    flags = changed_audience_flags(viewing, devices, households, changes)
+    rows = scored.join(flags, "prog_code", "left")
+
+    tokens = F.transform(genre_tokens("genre"), lambda x: F.trim(x))
+    others = lambda listed, left_out: tuple(x for x in listed if x != left_out)
+    replaced = {key: (cond, F.coalesce(F.col("_".join(key)), F.lit(False))) for key, (cond, _, _) in audience.items()}
+    for genre in LISTED_GENRES:
+        replaced["without_genre", genre] = ("cond6", has_any(tokens, others(LISTED_GENRES, genre)))
+    for word in LISTED_WORDS:
+        matches = distinct_matches(title_words("title"), others(LISTED_WORDS, word))
+        replaced["without_word", word] = ("cond7", matches >= 2)
+
+    malicious = {("none", ""): F.col("num_true") >= at_least}
+    for value in (3, 5):
+        malicious["at_least", str(value)] = F.col("num_true") >= value
+    for key, (cond, flag) in replaced.items():
+        malicious[key] = F.col("num_true") - F.col(cond).cast("int") + flag.cast("int") >= at_least
+
+    titles = rows.groupBy("title").agg(
+        F.count(F.lit(1)).alias("airings"), *[F.count_if(x).alias(f"n{i}") for i, x in enumerate(malicious.values())]
+    )
+    totals = [
+        F.struct(
+            F.lit(setting).alias("setting"),
+            F.lit(value).alias("value"),
+            F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias("malicious_airings"),
+            F.count_if(F.col(f"n{i}").cast("double") / F.col("airings") > above).alias("suspicious_titles"),
+        )
+        for i, (setting, value) in enumerate(malicious)
+    ]
+    return titles.agg(F.array(*totals).alias("rows")).select(F.inline("rows"))
+
+
 def title_ratios(scored: DataFrame) -> DataFrame:
     """Per title (NULL is one group): airings, malicious airings and their ratio."""
     return (

@@ -104,3 +104,13 @@ def suspicious_viewing_by_market(spark: SparkSession, folder: str) -> DataFrame:
         f"{run_folder(spark, 'suspicious_viewing_by_market')}/scored_airings",
     )
     return rules.suspicious_viewing_by_market(scored, viewing, devices)
+
+
+def tune_suspicion_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """How many airings are malicious and titles suspicious when one setting of the rules changes."""
+    airings, viewing, devices, households = _inputs(spark, folder)
+    scored = write_table(
+        rules.score_airings(airings, viewing, devices, households),
+        f"{run_folder(spark, 'tune_suspicion_rules')}/scored_airings",
+    )
+    return rules.setting_effects(scored, viewing, devices, households)

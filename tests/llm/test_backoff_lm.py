@@ -6,10 +6,8 @@ import math
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,21 +46,49 @@ def test_base_score_and_gain(spark, tmp_path, rows):
     assert gain > 0.2 * sum(r.n_tokens for r in result.values() if r.held_out)
 
 
-def test_probabilities_of_all_next_words_sum_to_one(rows):
-    hashes = {None: 1}
-    texts = [[hashes.setdefault(w, 2 + len(hashes)) for w in [*(t or "").split(), None]] for _, t in rows]
-    counts = Counter(w for t in texts for w in t)
-    runs = Counter((0, a, b) for t in texts for a, b in zip([1, *t], t))
-    runs += Counter(x for t in texts for x in zip([1, *t], t, t[1:]))
-    frame = pd.DataFrame([(*x, counts[x[2]], n) for x, n in runs.items() if n >= 3], columns=["a", "b", "c", "single", "n"])
-    n, v = sum(counts.values()), len(counts)
-    model = backoff_lm.build(frame, counts, n, v)
-    single = np.log10((np.array([*counts.values(), 0]) + 0.5) / (n + 0.5 * (v + 1)))
-    words = np.array([*counts, 0], np.uint64)  # 0 stands for any unknown word
-    for earlier, before in [(0, 0), (0, 1), *list({x[:2] for x in runs})[:50]]:
-        same = lambda x: np.full(len(words), x, np.uint64)
-        scores = backoff_lm.advance(model, single, words, same(before), same(earlier))
-        assert (10**scores).sum() == pytest.approx(1)
+def plain_model(texts: list[list]):
+    """The probability of a word after up to two others, from dictionaries of all runs seen twice or more."""
+    single = Counter(w for t in texts for w in t)
+    runs = Counter(x for t in texts for x in zip([None, *t], t))
+    runs += Counter(x for t in texts for x in zip([None, *t], t, t[1:]))
+    arcs = defaultdict(dict)
+    for x, n in runs.items():
+        if n >= 2:
+            arcs[x[:-1]][x[-1]] = (n - 0.5) / (single[x[0]] if len(x) == 2 else runs[x[:-1]])
+    everything = sum(single.values()) + 0.5 * (len(single) + 1)
+    weights = {}
+
+    def probability(history: tuple, word: str | None) -> float:
+        if not history:
+            return (single[word] + 0.5) / everything
+        if word in arcs.get(history, {}):
+            return arcs[history][word]
+        if history not in weights:
+            after = arcs.get(history, {})
+            weights[history] = (1 - sum(after.values())) / (1 - sum(probability(history[1:], w) for w in after))
+        return weights[history] * probability(history[1:], word)
+
+    return single, runs, probability
+
+
+def test_every_repeated_run_counts_in_a_large_corpus(spark, rows, monkeypatch):
+    monkeypatch.setattr(backoff_lm, "BLOCK_BYTES", 20_000)
+    rng = random.Random(5)
+    rare = [(1000 + i, f"the rare{i % 40} pair{i % 40} follows{i % 40} here") for i in range(120)]
+    common = [(2000 + i, " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=200))) for i in range(300)]
+    everything = rows + rare + common
+    trained = lambda i: i % 3 != 0
+    frame = spark.createDataFrame(everything, "doc_id bigint, text string").repartition(3)
+    result = {r.doc_id: r.score for r in backoff_lm.score(frame, F.col("doc_id") % 3 != 0).collect()}
+    tokens = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None]
+    single, runs, probability = plain_model([tokens(t) for i, t in everything if trained(i)])
+    for history in [(), (None,), *rng.sample(sorted((x[:-1] for x in runs), key=str), 50)]:
+        assert sum(probability(history, w) for w in [*single, "unseen"]) == pytest.approx(1)
+    assert len(result) == len(everything)
+    for i, text in everything:
+        words = [None, *tokens(text)]
+        expected = sum(math.log10(probability(tuple(words[max(0, k - 2) : k]), words[k])) for k in range(1, len(words)))
+        assert result[i] == pytest.approx(expected, rel=1e-6), text
 
 
 def test_no_rows(spark):

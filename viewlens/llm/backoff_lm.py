@@ -1,13 +1,13 @@
 """Language-model scores from a weighted backoff automaton that is learned from part of the documents.
 
-States are the last one or two words, arcs the words that often follow them, each with its smoothed probability.
+States are the last one or two words, arcs the words seen after them at least twice, each with its smoothed probability.
 Where a state has no arc for the next word, its failure arc leads to the state of one word less, at a weight that
 makes the probabilities of all next words sum to one. The last state knows single words, from additive smoothing.
-A text is read once, from left to right; as the last two words fix the state, a block of texts advances together.
 
-Word counts are exact and grow with the corpus, so no task holds them all: texts are coded in blocks, and each block
-receives the counts of its own words only. Arcs need a least share of all tokens, which bounds their number and lets
-every task hold the automaton.
+The automaton grows with the corpus, so no task holds all of it. Texts are coded in blocks. Each block sends its runs of
+one to three words, packed and split by ranges of their hashes, to the tasks that add up these ranges, and gets back the
+counts of its own runs. The failure weights of the states that it passes come in the same way: for each arc, one of the
+blocks that hold it adds the arc's share to its state.
 
 Defined results: NULL and empty texts consist of the end token; doc_ids may repeat or be NULL, each row is scored
 by itself (a NULL is not held out); an empty table gives an empty result; other columns are not read.
@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,18 +30,29 @@ from viewlens.llm.hashing import BASE, mix, word_hashes
 from viewlens.llm.tables import read, store
 
 END = np.uint64(1)
-BLOCK_BYTES = 16 << 20
-DISCOUNT = 0.5
-BLOCK = "block bigint, doc_ids array<bigint>, lengths array<int>, trained array<boolean>, codes binary"
-
-
-class Automaton(NamedTuple):
-    """Arcs and failure weights, by sorted key; probabilities are log10."""
-
-    arcs: np.ndarray
-    scores: np.ndarray
-    states: np.ndarray
-    failures: np.ndarray
+BLOCK_BYTES = 8 << 20
+RANGE_TOKENS = 1 << 20
+LEAST = 2
+BLOCK = "block bigint, doc_ids array<bigint>, lengths array<int>, trained array<boolean>, codes binary, words binary"
+PIECE = "size int, part int, keys binary, values array<binary>"
+ANSWER = "block bigint, size int, part int, distinct bigint, answer binary"
+PASSED = "block bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, n_known array<bigint>"
+PASSED += ", base array<double>, arcs array<double>, failed array<binary>"
+PASSED += ", pieces array<struct<size: int, part: int, keys: binary, values: array<binary>>>"
+
+
+class Runs(NamedTuple):
+    """A block's tokens: places in ``words`` of each and of the one before, and places in the sorted distinct hashes of
+    ``pairs`` and ``triples`` of the run that ends there (a text's first token ends no triple: -1)."""
+
+    starts: np.ndarray
+    words: np.ndarray
+    last: np.ndarray
+    before: np.ndarray
+    pairs: np.ndarray
+    pair: np.ndarray
+    triples: np.ndarray
+    triple: np.ndarray
 
 
 def _key(*words: np.ndarray) -> np.ndarray:
@@ -53,28 +63,36 @@ def _key(*words: np.ndarray) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    """Compresses 64-bit values by byte planes, so that the empty upper bytes of small numbers take no room."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T)
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed, np.uint64), dtype=np.uint64)
+
+
+def _batch(columns: dict[str, list], layout: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in layout], schema=layout)
 
 
 def _coded(docs: DataFrame, trained: Column) -> DataFrame:
-    """Blocks of texts: their ``words`` (hashes), how often training texts hold each (``counts``), and the tokens as
-    places in ``words``."""
+    """Blocks of texts: their distinct ``words`` (hashes), and the tokens as places in ``words``."""
 
     def row(ids: list, flags: list, parts: list[np.ndarray], lengths: list[int]) -> pa.RecordBatch:
         words, codes = np.unique(np.concatenate(parts), return_inverse=True)
-        used = np.repeat(np.array(flags, bool), lengths)
-        counts = np.bincount(codes[used], minlength=len(words)).astype(np.int64)
-        block = uuid.uuid4().int >> 66
-        values = [[block], [ids], [lengths], [flags], [_pack(codes)], [words.view(np.int64)], [counts]]
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.binary()]
-        kinds += [pa.list_(pa.int64())] * 2
-        names = ["block", "doc_ids", "lengths", "trained", "codes", "words", "counts"]
+        values = [[uuid.uuid4().int >> 66], [ids], [lengths], [flags], [_pack(codes.astype(np.int64))], [_pack_keys(words)]]
+        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.binary(), pa.binary()]
+        names = ["block", "doc_ids", "lengths", "trained", "codes", "words"]
         return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,145 +112,210 @@ def _coded(docs: DataFrame, trained: Column) -> DataFrame:
             yield row(ids, flags, parts, lengths)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", trained.alias("trained"))
-    return rows.mapInArrow(run, f"{BLOCK}, words array<bigint>, counts array<bigint>")
+    return rows.mapInArrow(run, BLOCK)
+
+
+def _opened(x: dict) -> Runs:
+    words, last = _unpack_keys(x["words"]), _unpack(x["codes"])
+    lengths = np.array(x["lengths"], np.int64)
+    starts = np.cumsum(lengths) - lengths
+    before = np.append(0, last[:-1])
+    before[starts] = np.searchsorted(words, END)
+    pairs, pair = np.unique(_key(words[before], words[last]), return_inverse=True)
+    inner = np.ones(len(last), bool)
+    inner[starts] = False
+    at = np.flatnonzero(inner)
+    triple = np.full(len(last), -1)
+    triples, triple[at] = np.unique(_key(words[before[at - 1]], words[before[at]], words[last[at]]), return_inverse=True)
+    return Runs(starts, words, last, before, pairs, pair, triples, triple)
+
+
+def _pieces(size: int, keys: np.ndarray, values: list[np.ndarray], parts: int) -> list[dict]:
+    """Sorted keys with their values, split into ``parts`` equal ranges of all possible keys."""
+    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    bounds = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+    return [
+        {"size": size, "part": i, "keys": _pack_keys(keys[a:b]), "values": [_pack(v[a:b]) for v in values]}
+        for i, (a, b) in enumerate(zip(bounds, bounds[1:]))
+        if a < b
+    ]
+
+
+def _counted(blocks: DataFrame, parts: int) -> DataFrame:
+    """All runs of each block, with how often its training texts hold them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                x = batch.slice(i, 1).to_pylist()[0]
+                runs, used = _opened(x), np.repeat(np.array(x["trained"], bool), x["lengths"])
+                levels = [(runs.words, runs.last), (runs.pairs, runs.pair), (runs.triples, runs.triple)]
+                for size, (keys, places) in enumerate(levels, 1):
+                    n = np.bincount(places[used & (places >= 0)], minlength=len(keys)).astype(np.int64)
+                    rows = _pieces(size, keys, [n], parts)
+                    if rows:
+                        yield pa.RecordBatch.from_pylist([{"block": x["block"], **r} for r in rows], layout)
+
+    layout = pa.schema(
+        [("block", pa.int64()), ("size", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("values", pa.list_(pa.binary()))]
+    )
+    return blocks.mapInArrow(run, f"block bigint, {PIECE}")
 
 
-def _with_counts(blocks: DataFrame, counts: DataFrame, often: float) -> DataFrame:
-    """Blocks with the corpus count of each of their words (``known``), and the hashes of the frequent ones."""
-    places = blocks.select(F.col("block").alias("of"), F.posexplode("words").alias("place", "word"))
-    places = places.join(counts, "word", "left").select("of", "place", "word", F.coalesce("n", F.lit(0)).alias("n"))
+def _answered(pieces: DataFrame, weights: bool) -> DataFrame:
+    """Adds up the values of equal keys and answers every piece, in the order of its keys.
 
-    def run(block: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        words = words.sort_values("place")
-        n = words["n"].to_numpy()
-        block["known"] = [_pack(np.minimum(n, 0xFFFFFFFF))]
-        block["frequent"] = [words["word"].to_numpy()[n >= often].tobytes()]
-        return block
+    Counts are answered by twice the total, plus one for the one block that adds the arc to its state; totals of longer
+    runs below ``LEAST`` by 0. With ``weights``, the values are what a state's arcs take of its own probability and of
+    the next state's, as whole numbers and what to divide them by; the answer is the logarithm of its failure weight.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda x: x["block"])
+        keys = [_unpack_keys(x["keys"]) for x in rows]
+        bounds = np.cumsum([len(k) for k in keys])[:-1]
+        distinct, first, places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        column = lambda k: np.concatenate([_unpack(x["values"][k]) for x in rows])
+        total = lambda k: np.bincount(places, column(k), len(distinct))
+
+        def share(k: int) -> np.ndarray:
+            whole, given = np.ones(len(distinct)), column(k + 1)
+            whole[places[given > 0]] = given[given > 0]
+            return total(k) / whole
+
+        if weights:
+            answers = np.log10((1 - share(0)) / (1 - share(2))).astype(np.float32).astype(np.float64)[places]
+            seen = 0
+        else:
+            n = total(0).astype(np.int64)
+            seen = int((n > 0).sum())
+            if rows[0]["size"] > 1:
+                n[n < LEAST] = 0
+            answers = 2 * n[places]
+            answers[first[n > 0]] += 1
+        columns = {name: [x[name] for x in rows] for name in ("block", "size", "part")}
+        columns["distinct"] = [seen] + [0] * (len(rows) - 1)
+        columns["answer"] = [_pack(a) for a in np.split(answers, bounds)]
+        return pa.Table.from_batches([_batch(columns, layout)])
+
+    layout = pa.schema(
+        [("block", pa.int64()), ("size", pa.int32()), ("part", pa.int32()), ("distinct", pa.int64()), ("answer", pa.binary())]
+    )
+    return pieces.groupBy("size", "part").applyInArrow(run, ANSWER)
+
+
+def _joined(answers: pa.Table, size: int, kind: type = np.int64) -> np.ndarray:
+    rows = sorted((x for x in answers.to_pylist() if x["size"] == size), key=lambda x: x["part"])
+    return np.concatenate([np.zeros(0, kind), *[_unpack(x["answer"], kind) for x in rows]])
+
+
+def _passed(blocks: DataFrame, answers: DataFrame, everything: int, parts: int) -> DataFrame:
+    """Half a count is taken from each arc, and half a count added to each single word; ``everything`` and all counts are
+    doubled to stay whole. Per text the sum of its arcs' probabilities (log10); per token the states that it leaves by a failure arc; and
+    what the block's own arcs add to their states."""
+
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        x = block.to_pylist()[0]
+        runs = _opened(x)
+        words, pairs, triples = (_joined(answers, size) for size in (1, 2, 3))
+        n_words, n_pairs = words >> 1, pairs >> 1
+        single, context, two = n_words[runs.last], n_words[runs.before], n_pairs[runs.pair]
+        three = np.append(triples >> 1, 0)[runs.triple]
+        state = np.append(0, runs.pair[:-1])
+        longer = np.append(0, two[:-1])
+        longer[runs.starts] = 0
+        p1 = (2 * single + 1) / everything
+        p2 = (2 * two - 1) / np.maximum(2 * context, 1)
+        p3 = (2 * three - 1) / np.maximum(2 * longer, 1)
+        arcs = np.log10(np.where(three > 0, p3, np.where(two > 0, p2, p1)))
+
+        def states(size: int, keys: np.ndarray, of: np.ndarray, left: np.ndarray, own: np.ndarray, shares: list[np.ndarray]):
+            taken = [np.zeros(len(keys), np.int64) for _ in shares]
+            for k in (0, 2):
+                taken[k] = np.bincount(of[own], shares[k][own], len(keys)).astype(np.int64)
+                taken[k + 1][of[own]] = shares[k + 1][own]
+            sent = taken[0] > 0
+            sent[of[left]] = True
+            slots = np.cumsum(sent)
+            pieces = _pieces(size, keys[sent], [v[sent] for v in taken], parts)
+            return _pack(np.where(left, slots[of], 0)), pieces
+
+        def one_of_each(answers: np.ndarray, places: np.ndarray) -> np.ndarray:
+            at = np.zeros(len(answers), np.int64)
+            at[places[places >= 0]] = np.flatnonzero(places >= 0)
+            return at[answers & 1 > 0]
+
+        left_two, left_one = (longer > 0) & (three == 0), (context >= LEAST) & (two == 0)
+        one, pieces = states(1, runs.words, runs.before, left_one, one_of_each(pairs, runs.pair), [2 * two - 1, 2 * context, 2 * single + 1, np.full(len(two), everything)])
+        both, more = states(2, runs.pairs, state, left_two, one_of_each(triples, runs.triple), [2 * three - 1, 2 * longer, 2 * two - 1, 2 * context])
+        total = lambda v: np.add.reduceat(v, runs.starts)
+        columns = {
+            "block": [x["block"]], "doc_ids": [x["doc_ids"]], "held_out": [[not t for t in x["trained"]]],
+            "lengths": [x["lengths"]], "n_known": [total((single > 0).astype(np.int64))], "base": [total(np.log10(p1))],
+            "arcs": [total(arcs)], "failed": [[one, both]], "pieces": [pieces + more],
+        }
+        return pa.Table.from_batches([_batch(columns, layout)])
+
+    piece = pa.struct([("size", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("values", pa.list_(pa.binary()))])
+    layout = pa.schema(
+        [
+            ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
+            ("lengths", pa.list_(pa.int32())), ("n_known", pa.list_(pa.int64())), ("base", pa.list_(pa.float64())),
+            ("arcs", pa.list_(pa.float64())), ("failed", pa.list_(pa.binary())), ("pieces", pa.list_(piece)),
+        ]
+    )
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, PASSED)
 
-    rows = blocks.drop("words", "counts").groupBy("block").cogroup(places.groupBy("of"))
-    return rows.applyInPandas(run, f"{BLOCK}, known binary, frequent binary")
 
+def _scored(passed: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each text's scores, with the weights of the failure arcs that it takes."""
 
-def _opened(batch: pa.RecordBatch, often: float) -> Iterator[tuple]:
-    """Each block's doc_ids, lengths and flags, and per token: its corpus count, and the hashes of the word, the one
-    before and the one before that (0: rare, or beyond the start; the first word follows an end)."""
-    for x in batch.to_pylist():
-        codes, known = _unpack(x["codes"]), _unpack(x["known"])
-        hashes = np.zeros(len(known), np.uint64)
-        hashes[known >= often] = np.frombuffer(x["frequent"], np.uint64)
-        last = hashes[codes]
+    def run(block: pa.Table, weights: pa.Table) -> pa.Table:
+        x = block.to_pylist()[0]
         lengths = np.array(x["lengths"], np.int64)
-        starts = np.cumsum(lengths) - lengths
-        before = np.append(END, last[:-1])
-        before[starts] = END
-        earlier = np.append(np.uint64(0), before[:-1])
-        earlier[starts] = 0
-        yield x["doc_ids"], lengths, np.array(x["trained"], bool), known[codes], last, before, earlier
+        scores = np.array(x["arcs"])
+        for size, slots in enumerate(x["failed"], 1):
+            known = np.append(0.0, _joined(weights, size, np.float64))
+            scores += np.add.reduceat(known[_unpack(slots)], np.cumsum(lengths) - lengths)
+        columns = {
+            "doc_id": x["doc_ids"], "held_out": x["held_out"], "n_tokens": lengths, "n_known": x["n_known"],
+            "base_score": x["base"], "score": scores,
+        }
+        return pa.Table.from_batches([_batch(columns, layout)])
+
+    layout = pa.schema(
+        [
+            ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+            ("base_score", pa.float64()), ("score", pa.float64()),
+        ]
+    )
+    names = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
+    return passed.drop("pieces").groupBy("block").cogroup(weights.groupBy("block")).applyInArrow(run, names)
 
 
-def _frequent_runs(blocks: DataFrame, often: float) -> DataFrame:
-    """Counts of runs of two and three frequent words (``a`` is 0 for two) in the training texts of each block."""
+def _store_only(df: DataFrame, job: str) -> DataFrame:
+    """Stores ``df`` and frees the rows shuffled for it, which are larger than all that later steps read."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, "false")
+    conf.set(name, "true")
+    try:
+        return store(df, job)
+    finally:
+        conf.set(name, before)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, lengths, trained, known, last, before, earlier in _opened(batch, often):
-                used = np.repeat(trained, lengths) & (last > 0) & (before > 0)
-                for three in (False, True):
-                    at = np.flatnonzero(used & (earlier > 0) if three else used)
-                    a = earlier[at] if three else np.zeros(len(at), np.uint64)
-                    _, one, n = np.unique(_key(a, before[at], last[at]), return_index=True, return_counts=True)
-                    columns = [a[one], before[at][one], last[at][one], known[at][one], n]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c.astype(np.uint64).view(np.int64)) for c in columns], ["a", "b", "c", "single", "n"]
-                    )
-
-    return blocks.mapInArrow(run, "a bigint, b bigint, c bigint, single bigint, n bigint")
-
-
-def build(runs: pd.DataFrame, contexts: dict[int, int], tokens: int, words: int) -> Automaton:
-    """The automaton of runs (a, b, c) with their counts ``n`` and the counts ``single`` of c. ``contexts`` has the
-    count of every b."""
-    runs = runs.assign(p1=(runs["single"] + 0.5) / (tokens + 0.5 * (words + 1)))
-    two = runs[runs["a"] == 0].copy()
-    two["p"] = (two["n"] - DISCOUNT) / two["b"].map(contexts)
-    sums = two.groupby("b")[["p", "p1"]].sum()
-    fail_two = (1 - sums["p"]) / (1 - sums["p1"])
-    three = runs[runs["a"] != 0].merge(
-        two[["b", "c", "n"]].rename(columns={"b": "a", "c": "b", "n": "context"}), on=["a", "b"]
-    )
-    three["p"] = (three["n"] - DISCOUNT) / three["context"]
-    three = three.merge(two[["b", "c", "p"]].rename(columns={"p": "p2"}), on=["b", "c"])
-    sums = three.groupby(["a", "b"])[["p", "p2"]].sum()
-    fail_three = (1 - sums["p"]) / (1 - sums["p2"])
-    hashed = lambda *columns: _key(*[np.asarray(c, np.int64).view(np.uint64) for c in columns])
-    arcs = np.append(hashed(two["b"], two["c"]), hashed(three["a"], three["b"], three["c"]))
-    index = sums.index.to_frame()
-    states = np.append(hashed(fail_two.index), hashed(index["a"], index["b"]))
-    scores = np.log10(np.append(two["p"], three["p"]))
-    failures = np.log10(np.append(fail_two, fail_three))
-    by_arc, by_state = np.argsort(arcs), np.argsort(states)
-    return Automaton(arcs[by_arc], scores[by_arc], states[by_state], failures[by_state])
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(keys):
-        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    found = keys[at] == wanted
-    return found, np.where(found, values[at], 0.0)
-
-
-def advance(model: Automaton, single: np.ndarray, last: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    """The log10 probability of each token: from the longest state, failing over to shorter ones."""
-    scores, left = np.zeros(len(last)), np.arange(len(last))
-    for history in ((earlier, before), (before,)):
-        able = np.all([h[left] > 0 for h in history], axis=0)
-        tried = left[able]
-        found, arc = _look_up(model.arcs, model.scores, _key(*[h[tried] for h in history], last[tried]))
-        found &= last[tried] > 0
-        _, failure = _look_up(model.states, model.failures, _key(*[h[tried] for h in history]))
-        scores[tried] += np.where(found, arc, failure)
-        left = np.setdiff1d(left, tried[found], assume_unique=True)
-    scores[left] += single[left]
-    return scores
-
-
-def score(docs: DataFrame, trained: Column, word_share: float = 1e-4, arc_share: float = 1e-5) -> DataFrame:
-    """Scores every document with the model of those where ``trained`` holds.
-
-    Only words with ``word_share`` of all training tokens are part of states and arcs, and only runs with
-    ``arc_share`` become arcs: there are at most 1 / ``arc_share`` of each length.
-    """
-    blocks = store(_coded(docs, trained), "lm-blocks")
-    pairs = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("x")).where("x.counts > 0")
-    counts = pairs.groupBy(F.col("x.words").alias("word")).agg(F.sum("x.counts").alias("n"))
-    counts = store(counts, "lm-counts")
-    tokens, words = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    often, least = max(2.0, word_share * tokens), max(2.0, arc_share * tokens)
-    blocks = store(_with_counts(blocks, counts, often), "lm-blocks")
-    runs = _frequent_runs(blocks, often).groupBy("a", "b", "c").agg(F.max("single").alias("single"), F.sum("n").alias("n"))
-    runs = runs.where(F.col("n") >= least).toPandas()
-    contexts = {r.word: r.n for r in counts.where(F.col("n") >= often).collect()}
-    contexts.setdefault(int(END), int(counts.where(F.col("word") == int(END)).agg(F.sum("n")).first()[0] or 0))
-    model = build(runs, contexts, tokens, words)
-    everything = tokens + 0.5 * (words + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, lengths, used, known, last, before, earlier in _opened(batch, often):
-                single = np.log10((known + 0.5) / everything) if everything else np.zeros(len(known))
-                starts = np.cumsum(lengths) - lengths
-                total = lambda x, at=starts: np.add.reduceat(x, at)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids, pa.int64()), pa.array(~used), pa.array(lengths), pa.array(total((known > 0).astype(np.int64))),
-                        pa.array(total(single)), pa.array(total(advance(model, single, last, before, earlier))),
-                    ],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"],
-                )
-
-    layout = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
-    scored = blocks.mapInArrow(run, layout)
+def score(docs: DataFrame, trained: Column) -> DataFrame:
+    """Scores every document with the model of those where ``trained`` holds."""
+    blocks = store(_coded(docs, trained), "lm-blocks")
+    used = F.aggregate(F.zip_with("lengths", "trained", lambda n, t: F.when(t, n).otherwise(0)), F.lit(0).cast("bigint"), lambda a, n: a + n)
+    held = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n)
+    tokens, size = (x or 0 for x in blocks.agg(F.sum(used), F.sum(held)).first())
+    parts = 8 + size // RANGE_TOKENS
+    answers = _store_only(_answered(_counted(blocks, parts), weights=False), "lm-counts")
+    words = answers.where("size = 1").agg(F.sum("distinct")).first()[0] or 0
+    passed = _store_only(_passed(blocks, answers, 2 * tokens + words + 1, parts), "lm-passed")
+    pieces = passed.select("block", F.explode("pieces").alias("x")).select("block", "x.*")
+    scored = _scored(passed, _answered(pieces, weights=True))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 

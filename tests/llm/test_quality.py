@@ -35,5 +35,19 @@ def test_counts_and_verdicts(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == {i for i, r in result.items() if r.kept}
 
 
+def test_common_words_of_another_language_or_none(spark):
+    """Common words make up a fifth of these two made-up languages, which use the same letters."""
+    rng = random.Random(6)
+    common = {x: ["".join(rng.choices("abcdefgh", k=3)) for _ in range(20)] for x in ("one", "two")}
+    rare = lambda: "".join(rng.choices("abcdefgh", k=7))
+    text = lambda words, n: " ".join(rng.choice(words) if words and rng.random() < 0.21 else rare() for _ in range(n))
+    rows = [(lang, text(common[lang], rng.randrange(100, 400)), True) for lang in common for _ in range(150)]
+    rows += [("one", text(common["two"], 300), False), ("two", text(common["one"], 120), False)]
+    rows += [(lang, text([], n), False) for lang in common for n in (100, 150, 400)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, lang string, text string, clean boolean")
+    for r in quality.judge(docs).collect():
+        assert r.kept == r.row.clean, (r.row.lang, r.n_words, r.word_distance)
+
+
 def test_no_rows(spark):
     assert quality.keep_good(spark.createDataFrame([], "doc_id int, text string, lang string")).collect() == []

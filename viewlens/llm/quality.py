@@ -3,7 +3,8 @@
 Every document is described by two histograms: its characters by class, and its words over the most common words of
 its language (the rest counted together). Both are compared by Jensen-Shannon distance with the same histograms over
 all documents of that language. A histogram of few observations says little, so short documents are not judged by
-it. Some plain rules come first: too few words, or too many words inside repeated passages.
+it. How far a text without any common word is from its language depends on how much of the language these words make
+up, so the words' distance is judged relative to that. Some plain rules come first: too few words, or too many words inside repeated passages.
 
 Everything is a DataFrame expression within the document's row. Only the per-language references are aggregated.
 
@@ -13,6 +14,8 @@ repeated rows are judged alike, each on its own; an empty table gives an empty r
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,8 +142,16 @@ def judge(
     min_histogram_words: int = 100,
     max_word_distance: float = 0.6,
 ) -> DataFrame:
-    """Every row (in ``row``) with its counts, its two distances and the verdicts ``base_failed`` and ``kept``."""
-    references = broadcast_if_small(store(language_references(docs), "quality-references"), 10_000)
+    """Every row (in ``row``) with its counts, its two distances and the verdicts ``base_failed`` and ``kept``.
+
+    ``max_word_distance`` is a share of the distance that a text without common words has. What chance alone adds to the
+    square of the distance, about one part in 8 ln 2 words for each common word, is allowed on top.
+    """
+    expected = F.concat("common_counts", F.array(F.col("language_words") - _total(F.col("common_counts"))))
+    without = F.concat(F.transform("common_counts", lambda x: F.lit(0).cast("bigint")), F.array(F.lit(1).cast("bigint")))
+    references = language_references(docs).withColumn("expected", expected)
+    references = references.withColumn("bare_distance", js_distance(without, F.col("expected")))
+    references = broadcast_if_small(store(references, "quality-references"), 10_000)
     df = measure(docs).join(references, "language", "left")
     places = F.transform("words", lambda w: F.array_position("common", w))
     df = df.withColumn("places", F.array_remove(places, 0)).drop("words")
@@ -149,15 +160,15 @@ def judge(
         lambda k: (F.size("places") - F.size(F.array_remove("places", k))).cast("bigint"),
     )
     df = df.withColumn("word_histogram", F.concat(inside, F.array(F.col("n_words") - F.size("places"))))
-    expected = F.concat("common_counts", F.array(F.col("language_words") - _total(F.col("common_counts"))))
     df = df.withColumn("class_distance", js_distance(F.col("class_histogram"), F.col("class_counts"))).withColumn(
-        "word_distance", F.when(F.size("common") > 0, js_distance(F.col("word_histogram"), expected))
+        "word_distance", F.when(F.size("common") > 0, js_distance(F.col("word_histogram"), F.col("expected")))
     )
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
     odd_classes = (F.col("word_chars") >= min_class_chars) & (F.col("class_distance") > max_class_distance)
-    odd_words = (F.col("n_words") >= min_histogram_words) & (F.col("word_distance") > max_word_distance)
+    limit = F.pow(max_word_distance * F.col("bare_distance"), 2) + F.size("common") / (8 * math.log(2) * F.col("n_words"))
+    odd_words = (F.col("n_words") >= min_histogram_words) & (F.pow("word_distance", F.lit(2)) > limit)
     odd = F.coalesce(odd_classes, F.lit(False)) | F.coalesce(odd_words, F.lit(False))
     return df.select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -81,5 +81,14 @@ def test_benchmark_passages(spark):
     assert decontaminate.leaks(docs, tests.where("false")).collect() == []
 
 
+def test_passages_with_replaced_words_at_every_offset(spark):
+    item = [f"word{i}" for i in range(48)]
+    passages = [[w if i % 6 != 5 else "replaced" for i, w in enumerate(item)], item[20:30], item[7:18]]
+    rows = [(10 * k + at, " ".join(["before"] * at + x + ["after"] * 20)) for k, x in enumerate(passages) for at in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    tests = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    assert {r.doc_id for r in decontaminate.leaks(docs, tests).collect()} == {i for i, _ in rows}
+
+
 def test_no_rows(spark):
     assert line_dedup.without_repeats(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []

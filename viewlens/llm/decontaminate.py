@@ -1,8 +1,8 @@
 """Benchmark decontamination: find documents that hold passages of test items, even with some words replaced.
 
 Spaced seeds are hashes of a window of words that leave some positions out, so a replaced word there does not hide
-the window. Test items give a seed for every window and mask; documents only for every third window, which still
-meets every shared passage of a seed's length and two more words. Around each hit the words of document and item are
+the window. Test items and documents give a seed for every window and mask, so where a passage starts in a document
+makes no difference. Around each hit the words of document and item are
 compared place by place: an equal word scores 1, a replaced one -2, and the best stretch must reach ``least_score``.
 
 Words are letters and digits in lower case, so punctuation and capitals do not matter. All is done with DataFrame
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from viewlens.llm.tables import broadcast_if_small, read, store
 
 MASKS = ("1110110101", "1101011011", "1011101101")
-STRIDE = 3
 
 
 def _words(text: Column) -> Column:
@@ -29,7 +28,7 @@ def _words(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(rows: DataFrame, name: str, stride: int) -> DataFrame:
+def _seeds(rows: DataFrame, name: str) -> DataFrame:
     """The seeds of the column ``words``: ``name``, the window's ``start`` and the ``seed``."""
     span = len(MASKS[0])
     rows = rows.select(name, "words").where(F.size("words") >= span)
@@ -39,7 +38,7 @@ def _seeds(rows: DataFrame, name: str, stride: int) -> DataFrame:
         seeds = [F.xxhash64(F.lit(n), *taken(mask)) for n, mask in enumerate(MASKS)]
         return F.struct(i.alias("start"), F.array(*seeds).alias("seeds"))
 
-    starts = F.sequence(F.lit(0), F.size("words") - span, F.lit(stride))
+    starts = F.sequence(F.lit(0), F.size("words") - span, F.lit(1))
     windows = rows.select(name, F.explode(F.transform(starts, window)).alias("w"))
     return windows.select(name, "w.start", F.explode("w.seeds").alias("seed"))
 
@@ -59,9 +58,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_score: int = 10) -> DataF
     """Documents (``doc_id``) and the test items (``item_id``) that they hold a passage of, with its ``score``, the
     number of ``equal_words`` and the document's word at which the item would start (``first_word``)."""
     items = store(benchmark.select("item_id", _words(F.col("text")).alias("words")), "leak-items")
-    seeds = store(_seeds(items, "item_id", 1).distinct(), "leak-seeds").withColumnRenamed("start", "item_start")
+    seeds = store(_seeds(items, "item_id").distinct(), "leak-seeds").withColumnRenamed("start", "item_start")
     texts = docs.select("doc_id", "text")
-    found = _seeds(texts.select("doc_id", _words(F.col("text")).alias("words")), "doc_id", STRIDE)
+    found = _seeds(texts.select("doc_id", _words(F.col("text")).alias("words")), "doc_id")
     hits = found.join(broadcast_if_small(seeds), "seed")
     hits = hits.select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("first_word")).distinct()
     hits = store(hits, "leak-hits").join(items.withColumnRenamed("words", "item_words"), "item_id")

@@ -61,7 +61,7 @@ def test_benchmark_passages(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefgh", k=3))
     items = [[word() for _ in range(rng.randrange(14, 40))] for _ in range(20)]
-    rows, leaked = [(900, None), (901, ""), (902, "a b c"), (None, " ".join(items[0]))], {(None, 0)}
+    rows, leaked = [(900, None), (901, ""), (902, "a b c"), (None, " ".join(items[0])), (None, "clean")], {(None, 0)}
     for i in range(60):
         text = [word() for _ in range(rng.randrange(5, 200))]
         if i % 2:
@@ -75,8 +75,8 @@ def test_benchmark_passages(spark):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, seed string")
     tests = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)] + [(50, None), (51, "a b c")], "item_id bigint, text string")
     assert {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, tests).collect()} == leaked
-    kept = {r.doc_id for r in decontaminate.keep_clean(docs, tests).collect()}
-    assert kept == {r[0] for r in rows} - {i for i, _ in leaked if i is not None}
+    kept = {(r.doc_id, r.text) for r in decontaminate.keep_clean(docs, tests).collect()}
+    assert kept == {r for r in rows if r[0] not in {i for i, _ in leaked}} | {(None, "clean")}
     assert decontaminate.leaks(docs.where("false"), tests).collect() == []
     assert decontaminate.leaks(docs, tests.where("false")).collect() == []
 

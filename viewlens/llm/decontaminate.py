@@ -83,9 +83,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_score: int = 10) -> DataF
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without a passage of the benchmark."""
-    found = store(leaks(docs, benchmark).select("doc_id").distinct(), "leak-dropped")
-    return docs.join(broadcast_if_small(found), "doc_id", "left_anti").select(docs.columns)
+    """The documents without a passage of the benchmark. Each is known by a hash of doc_id and text, so that one without
+    doc_id is judged by itself."""
+    row = F.xxhash64("doc_id", "text")
+    found = leaks(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaked")).distinct()
+    found = store(found, "leak-dropped")
+    return docs.join(broadcast_if_small(found), row == found["leaked"], "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,11 +42,8 @@ def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * powers(len(sums), inverse=True)[starts])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs without ASCII white space) and each document's offsets in them.
-
-    With ``fold``, A to Z count as a to z.
-    """
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where all words (runs without ASCII white space) start and end; none crosses from one document to the next."""
     solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
@@ -55,8 +52,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tup
     ends = solid.copy()
     ends[:-1] &= ~solid[1:]
     ends[inner - 1] = solid[inner - 1]
-    starts = np.flatnonzero(begins)
-    hashes = stretch_hashes(prefix_hashes(LOWER[data] if fold else data), starts, np.flatnonzero(ends) + 1)
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and each document's offsets in them. With ``fold``, A to Z count as a to z."""
+    starts, ends = word_bounds(data, offsets)
+    hashes = stretch_hashes(prefix_hashes(LOWER[data] if fold else data), starts, ends)
     return hashes, np.searchsorted(starts, offsets)
 
 

@@ -53,3 +53,22 @@ def touches_friday_13th(start: Column | str, end: Column | str) -> Column:
     """Starts on a Friday the 13th, or starts on another day and ends on one (ending at 00:00 counts)."""
     s, e = _col(start), _col(end)
     return F.coalesce(is_friday_13th(s) | ((F.dayofmonth(s) != 13) & is_friday_13th(e)), F.lit(False))
+
+
+def event_instant(event_date: Column | str, event_time: Column | str) -> Column:
+    """Wall-clock time of a viewing event from the numbers ``yyyyMMdd`` and ``HHmmss`` (no leading zeros).
+
+    Numbers that give no real date and time of day are NULL.
+    """
+    d, t = _col(event_date), _col(event_time)
+    part = lambda c, unit: F.floor(c / unit).cast("int") % 100
+    readable = (d >= 10_000_000) & (t >= 0) & (t < 240_000) & (part(t, 100) < 60) & (part(t, 1) < 60)
+    instant = F.try_make_timestamp_ntz(
+        years=F.floor(d / 10_000).cast("int"),
+        months=part(d, 100),
+        days=part(d, 1),
+        hours=part(t, 10_000),
+        mins=part(t, 100),
+        secs=part(t, 1),
+    )
+    return F.when(readable, instant)

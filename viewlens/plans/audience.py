@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.operators import audience
-from viewlens.session import run_folder
+from viewlens.operators import audience, campaigns
+from viewlens.session import checkpoint_root, run_folder
 from viewlens.sources import load, write_table
 
 
@@ -115,3 +115,15 @@ def run_report(spark: SparkSession, folder: str, out: str, k: int = 5) -> DataFr
 def audience_report(spark: SparkSession, folder: str) -> DataFrame:
     """Top genres, markets and family titles with the titles' overall reach, written in one run."""
     return run_report(spark, folder, run_folder(spark, "audience_report"))
+
+
+def title_set_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Five titles that together reach the most people, each chosen for those that the ones before it do not reach."""
+    watched = campaigns.title_households(*_inputs(spark, folder))
+    return campaigns.title_set_reach(watched, run_folder(spark, "title_set_reach"), k=5)
+
+
+def programs_watched_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of programs that many of the same households watched."""
+    checkpoint_root(spark)
+    return campaigns.programs_watched_together(load(spark, folder, "viewing"), load(spark, folder, "devices"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.comparison import assert_same
+from viewlens import schemas
 from viewlens.operators import rules
 from viewlens.plans import reference_sql, suspicious
 from viewlens.sources import load
@@ -58,3 +59,10 @@ def test_score_follows_changed_settings(spark, small_dir):
     assert all(r.cond2 == owners[r.prog_code] for r in changed)
     music = rules.has_listed_genre(inputs[0], ("Music",)).where("has_listed_genre").count()
     assert sum(r.cond6 for r in changed) == music
+
+
+def test_average_income_tells_missing_from_empty_text(spark):
+    row = {f.name: None for f in schemas.HOUSEHOLDS} | {"household_id": "1", "income": "5"}
+    rows = [row, row, row | {"income": "2"}, row | {"gender_individual": ""}, row | {"gender_individual": "2"}]
+    households = spark.createDataFrame([tuple(r.values()) for r in rows], schemas.HOUSEHOLDS)
+    assert spark.range(1).select(rules.average_income(households)).first()[0] == (5 + 2 + 5 + 5) / 4

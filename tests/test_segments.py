@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +149,48 @@ def test_segmentation_job_writes_its_tables_and_ranks_at_most_seven(spark, small
     for r in top:
         per_subset.setdefault((r.cluster, r.subset_type), []).append(r.rank)
     assert per_subset and all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 7 for v in per_subset.values())
+
+
+def _plain_silhouette(points, labels):
+    apart = lambda p, q: sum((x - y) ** 2 for x, y in zip(p, q, strict=True))
+    scores = []
+    for i, (p, own) in enumerate(zip(points, labels, strict=True)):
+        mean = {}
+        for label in set(labels):
+            others = [apart(p, q) for j, (q, l) in enumerate(zip(points, labels, strict=True)) if l == label and j != i]
+            mean[label] = sum(others) / len(others) if others else None
+        a, b = mean.pop(own), min(mean.values(), default=None)
+        scores.append(0 if a is None or b is None or abs(a - b) < 1e-9 else (b - a) / max(a, b))
+    return sum(scores) / len(scores)
+
+
+def test_silhouette_equals_comparing_all_pairs(spark):
+    rng = random.Random(4)
+    points = [[rng.gauss(5 * (i % 3), 1), rng.gauss(0, 1)] for i in range(60)] + [[0.1, 0.2]] * 4 + [[90.0, 90.0]]
+    features = spark.createDataFrame(list(enumerate(points)), "household_id bigint, features array<double>")
+    for centres in ([[0.0, 0.0], [5.0, 0.0], [10.0, 0.0], [90.0, 91.0]], [[0.0, 0.0], [500.0, 0.0]]):
+        apart = lambda p, c: sum((x - y) ** 2 for x, y in zip(p, c, strict=True))
+        nearest = [min((apart(p, c), i) for i, c in enumerate(centres)) for p in points]
+        cost, score = segments.separation(features, centres)
+        assert cost == pytest.approx(sum(d for d, _ in nearest))
+        assert score == pytest.approx(_plain_silhouette(points, [i for _, i in nearest]))
+
+
+def test_the_number_of_clear_groups_is_chosen(spark):
+    rng = random.Random(8)
+    points = [[rng.gauss(20 * (i % 4), 0.5), rng.gauss(20 * (i % 2), 0.5)] for i in range(200)]
+    features = spark.createDataFrame(list(enumerate(points)), "household_id bigint, features array<double>")
+    rows = segments.choose_segment_count(features, range(2, 7)).collect()
+    assert [r.k for r in rows if r.chosen] == [4] and [len(r.centres) for r in rows] == [2, 3, 4, 5, 6]
+    # The least cost of four groups is that of their own means.
+    groups = [[p for i, p in enumerate(points) if i % 4 == g] for g in range(4)]
+    means = [[sum(c) / len(g) for c in zip(*g, strict=True)] for g in groups]
+    least = sum((x - m) ** 2 for g, mean in zip(groups, means, strict=True) for p in g for x, m in zip(p, mean, strict=True))
+    assert rows[2].cost <= 1.25 * least
+
+
+def test_identical_profiles_have_no_separation(spark):
+    features = spark.createDataFrame([(i, [0.1, 0.7, 1.0]) for i in range(9)], "household_id bigint, features array<double>")
+    rows = segments.choose_segment_count(features, range(2, 4)).collect()
+    assert [(r.silhouette, r.chosen) for r in rows] == [(0.0, True), (0.0, False)]
+    assert segments.choose_segment_count(features.where("false")).collect() == []

@@ -53,8 +53,13 @@ def _mean_duration(distinct: DataFrame) -> Column:
 
 
 def average_income(households: DataFrame) -> Column:
-    """Mean strict income over distinct household rows, as a scalar subquery."""
-    return households.distinct().agg(F.avg(strict_income("income"))).scalar()
+    """Mean strict income over distinct household rows, as a scalar subquery.
+
+    Rows are told apart by a 256-bit hash, so their many columns don't travel. The text hashed leaves out missing values
+    but names all others, which keeps NULL and empty text apart.
+    """
+    row = F.sha2(F.to_json(F.struct("*")), 256)
+    return households.select(row.alias("row"), "income").distinct().agg(F.avg(strict_income("income"))).scalar()
 
 
 def reference_averages(airings: DataFrame, households: DataFrame) -> DataFrame:

@@ -457,3 +457,47 @@ def top_stations(lift: DataFrame, n: int = 7) -> DataFrame:
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
     """(cluster, households): complete profile rows per segment, repeats included."""
     return assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("households"))
+
+
+def separation(features: DataFrame, centres: Sequence[Sequence[float]]) -> tuple[float, float]:
+    """(cost, silhouette) of rows that each belong to their nearest centre.
+
+    The cost is the sum of squared distances to the own centre. The silhouette, from -1 to 1, is the mean over all rows of
+    (b - a) / max(a, b): ``a`` is a row's mean squared distance to the rest of its segment, ``b`` the smallest to another
+    one. Both follow exactly from each segment's number of rows, vector sum and sum of squared lengths, so no pair of rows
+    is compared. A row alone in its segment, or with equal ``a`` and ``b``, counts as 0.
+    """
+    dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda v, w: v * w), F.lit(0.0), lambda total, v: total + v)
+    rows = assign_clusters(features, centres).withColumn("length", dot("features", "features"))
+    entries = rows.select("cluster", F.posexplode("features").alias("place", "value"))
+    sums = entries.groupBy("cluster", "place").agg(F.sum("value").alias("total")).groupBy("cluster").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "total"))), lambda x: x["total"]).alias("sums")
+    )
+    sizes = rows.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("squares")).join(sums, "cluster")
+    rows = rows.withColumn("segments", sizes.agg(F.collect_list(F.struct("cluster", "n", "squares", "sums"))).scalar())
+
+    def mean(segment: Column, others: Column) -> Column:
+        total = segment["n"] * F.col("length") - 2 * dot("features", segment["sums"]) + segment["squares"]
+        return F.round(total / others, 9)  # so that equal rows are 0 apart
+
+    own = F.get(F.filter("segments", lambda x: x["cluster"] == F.col("cluster")), F.lit(0))
+    rest = F.filter("segments", lambda x: x["cluster"] != F.col("cluster"))
+    rows = rows.select(
+        F.get(F.array(*[squared_distance(F.col("features"), c) for c in centres]), F.col("cluster")).alias("cost"),
+        F.when(own["n"] > 1, mean(own, own["n"] - 1)).alias("a"),
+        F.array_min(F.transform(rest, lambda x: mean(x, x["n"]))).alias("b"),
+    )
+    score = F.coalesce((F.col("b") - F.col("a")) / F.nullif(F.greatest("a", "b"), F.lit(0.0)), F.lit(0.0))
+    return tuple(rows.agg(F.sum("cost"), F.avg(score)).first())
+
+
+def choose_segment_count(features: DataFrame, counts: Sequence[int] = range(2, 11), seed: int = 3, starts: int = 2) -> DataFrame:
+    """(k, centres, cost, silhouette, chosen) for every number of segments; the highest silhouette is ``chosen``, of equal
+    ones the first. ``features`` should be a stored table. Without rows there is nothing to choose from."""
+    spark, found = features.sparkSession, []
+    for k in [] if features.isEmpty() else counts:
+        centres = fit_clusters(features, k=k, seed=seed, starts=starts)
+        found.append((k, centres, *separation(features, centres)))
+    best = max(found, key=lambda row: (row[3], -row[0]), default=(None,))[0]
+    schema = "k int, centres array<array<double>>, cost double, silhouette double, chosen boolean"
+    return spark.createDataFrame([(*row, row[0] == best) for row in found], schema)

@@ -148,6 +148,11 @@ def fitted_segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def choose_segment_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost and silhouette of two to ten fitted segments, to choose their number."""
+    return segments.choose_segment_count(_stored_features(spark, folder))
+
+
 def fit_segments(
     spark: SparkSession, folder: str, out: str, k: int = SEGMENTS, seed: int = 3, starts: int = 1
 ) -> DataFrame:

@@ -25,11 +25,12 @@ def _field(i: int) -> Column:
     return F.nullif(F.get(_fields(), i - 1), F.lit(""))
 
 
-def parse_view_events(records: DataFrame) -> DataFrame:
+def parse_view_events(records: DataFrame, *also: str) -> DataFrame:
     """(partition, offset, device_id, event_date, event_time, station_num, prog_code, household_id) per record.
 
     Fields beyond six are ignored, missing ones are NULL. Dates and times are optionally signed integers, the
     station and household are digits only (a zero-padded household reads as its number); anything else is NULL.
+    Columns named in ``also`` are passed on.
     """
     return records.select(
         "partition",
@@ -40,6 +41,7 @@ def parse_view_events(records: DataFrame) -> DataFrame:
         digits_or_null(_field(4), "int").alias("station_num"),
         _field(5).alias("prog_code"),
         digits_or_null(_field(6), "bigint").alias("household_id"),
+        *also,
     )
 
 

@@ -54,6 +54,16 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/batch_id={newest}")
 
 
+def drop_older(spark: SparkSession, written: list[str], keep: int = 3) -> None:
+    """Removes all but the newest ``keep`` of the folders that a running query has ``written`` itself.
+
+    A few stay, so that a reader that has just found the newest one can finish.
+    """
+    while len(written) > keep:
+        path = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def all_batches(spark: SparkSession, path: str) -> DataFrame:
     """Every per-batch result written under ``path`` by ``write_batch``."""
     return spark.read.parquet(path).drop("batch_id")
@@ -69,9 +79,13 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Runs ``handle(batch, batch_id)`` for each micro-batch.
 
-    It first runs for a batch without rows, numbered -1, so that results can be read before any message has come.
+    A new query first runs it for a batch without rows, numbered -1, so that results can be read before any message has
+    come.
     """
-    handle(stream.sparkSession.createDataFrame([], stream.schema), -1)
+    spark = stream.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(checkpoint)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        handle(spark.createDataFrame([], stream.schema), -1)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).outputMode(output_mode)
     return _start(writer, available_now, trigger_seconds)
 
@@ -89,16 +103,28 @@ def start_station_lift(
     matched: DataFrame, out: str, checkpoint: str, n: int = 7, subset: str = "3rds", **trigger
 ) -> StreamingQuery:
     """Keeps running counts per (segment, station) in the state store; after every micro-batch writes the counts
-    snapshot, the summary and the ranking to ``out``/counts, ``out``/summary and ``out``/lift."""
+    snapshot, the summary and the ranking to ``out``/counts, ``out``/summary and ``out``/lift.
+
+    A micro-batch without matched messages changes nothing and writes nothing. All rankings stay. Of counts and
+    summaries, which hold everything so far, only the last few do.
+    """
+    written, known = {"counts": [], "summary": []}, [0]
 
     def handle(snapshot: DataFrame, batch_id: int) -> None:
         snapshot.persist()
         try:
+            views = snapshot.agg(F.sum("views")).first()[0] or 0
+            if batch_id >= 0 and views == known[0]:
+                return
+            known[0] = views
             write_batch(snapshot, f"{out}/counts", batch_id)
             write_batch(C.running_summary(snapshot), f"{out}/summary", batch_id)
             write_batch(C.cumulative_lift(snapshot, n=n, subset=subset), f"{out}/lift", batch_id)
         finally:
             snapshot.unpersist()
+        for name, folders in written.items():
+            folders.append(f"{out}/{name}/batch_id={batch_id}")
+            drop_older(snapshot.sparkSession, folders)
 
     return for_each_batch(C.running_counts(matched), handle, checkpoint, output_mode="complete", **trigger)
 

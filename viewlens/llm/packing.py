@@ -40,7 +40,7 @@ def ranges(keys: np.ndarray, parts: int) -> Iterator[tuple[int, int, int]]:
     yield from ((i, a, b) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b)
 
 
-def batch(columns: dict[str, list], layout: pa.Schema) -> pa.RecordBatch:
+def record_batch(columns: dict[str, list], layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in layout], schema=layout)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from viewlens.llm.bpe import text_slices
 from viewlens.llm.hashing import BASE, mix, prefix_hashes, run_hashes, stretch_hashes, word_bounds
-from viewlens.llm.packing import Groups, batch, pack, pack_keys, ranges, unpack, unpack_keys
+from viewlens.llm.packing import Groups, pack, pack_keys, ranges, record_batch, unpack, unpack_keys
 from viewlens.llm.tables import read, store
 
 BLOCK_BYTES = 4 << 20
@@ -58,7 +58,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         def row() -> pa.RecordBatch:
             texts = zstandard.ZstdCompressor(level=3).compress(b"".join(parts))
             values = [uuid.uuid4().int >> 66, ids, np.append(0, np.cumsum(sizes)), words, texts]
-            return batch(dict(zip(LAYOUT.names, ([v] for v in values), strict=True)), LAYOUT)
+            return record_batch(dict(zip(LAYOUT.names, ([v] for v in values), strict=True)), LAYOUT)
 
         for found in batches:
             for first, end, data, offsets in text_slices(found.column(1), BLOCK_BYTES):
@@ -144,7 +144,7 @@ def _questions(block: int, keys: np.ndarray, ids: np.ndarray, parts: int) -> pa.
         (block, part, pack_keys(groups.distinct[a:b]), pack(least[a:b]), pack(most[a:b] - least[a:b]))
         for part, a, b in ranges(groups.distinct, parts)
     ]
-    return batch(dict(zip(QUESTION.names, zip(*rows) if rows else [[]] * 5)), QUESTION)
+    return record_batch(dict(zip(QUESTION.names, zip(*rows) if rows else [[]] * 5)), QUESTION)
 
 
 def _opened(rows: list[dict]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, Groups]:
@@ -171,7 +171,7 @@ def _answers(questions: DataFrame, single: bool) -> DataFrame:
             if chosen[a:b].any():
                 told = b"" if single else pack(first[a:b][chosen[a:b]])
                 out.append((x["block"], x["part"], pack_keys(k[chosen[a:b]]), told))
-        return pa.Table.from_batches([batch(dict(zip(ANSWER.names, zip(*out) if out else [[]] * 4)), ANSWER)])
+        return pa.Table.from_batches([record_batch(dict(zip(ANSWER.names, zip(*out) if out else [[]] * 4)), ANSWER)])
 
     return questions.groupBy("part").applyInArrow(run, _ddl(ANSWER))
 

@@ -18,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.llm.bpe import text_slices
-from viewlens.llm.hashing import LOWER, mix
-from viewlens.llm.packing import Groups, batch, pack, unpack
+from viewlens.llm.hashing import LOWER, mix, prefix_hashes, stretch_hashes
+from viewlens.llm.packing import Groups, pack, record_batch, unpack
 from viewlens.llm.tables import read, store
 from viewlens.operators.measures import top_per_group
 
@@ -133,28 +134,92 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"block bigint, n_tokens bigint, codes binary, words {WORDS}")
 
 
-def _numbered(words: DataFrame, least: int, parts: int) -> DataFrame:
-    """Words found ``least`` times or more, numbered from 1 without large gaps."""
-    part = F.pmod(F.xxhash64("lang", "word"), F.lit(parts))
-    known = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least).withColumn("part", part)
-    row = F.row_number().over(Window.partitionBy("part").orderBy("lang", "word"))
-    return known.select("lang", "word", "n", (row.cast("bigint") * parts + F.col("part")).alias("id"))
+def _parted(words: pa.StructArray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order and bounds that deal a block's words to 2**bits ranges of their hashes."""
+    texts = words.field("word").cast(pa.large_binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    sums = prefix_hashes(np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]])
+    parts = stretch_hashes(sums, offsets[:-1] - offsets[0], offsets[1:] - offsets[0]) >> np.uint64(64 - bits)
+    order = np.argsort(parts, kind="stable")
+    return order, np.searchsorted(parts[order], np.arange((1 << bits) + 1).astype(np.uint64))
 
 
-def _first_round(blocks: DataFrame, numbers: DataFrame) -> DataFrame:
+def _dealt(blocks: DataFrame, bits: int) -> DataFrame:
+    """Each block's words, one row for each range."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in batches:
+            for i in range(len(found)):
+                words = found.column(1)[i].values
+                order, bounds = _parted(words, bits)
+                parts = np.flatnonzero(np.diff(bounds))
+                offsets = pa.array(np.append(bounds[parts], len(words)), pa.int32())
+                lists = pa.ListArray.from_arrays(offsets, words.take(pa.array(order)))
+                block = pa.array([found.column(0)[i].as_py()] * len(parts), pa.int64())
+                yield pa.RecordBatch.from_arrays([block, pa.array(parts, pa.int32()), lists], ["block", "part", "words"])
+
+    return blocks.select("block", "words").mapInArrow(run, f"block bigint, part int, words {WORDS}")
+
+
+def _ids(often: np.ndarray, bits: int, part: int) -> np.ndarray:
+    """Numbers for the frequent entries of a range, which no other range gives, and 0 for the rest."""
+    ids = np.where(often, np.cumsum(often) << bits | part, 0)
+    if ids.max(initial=0) >> 32:
+        raise ValueError("more frequent phrases than 32 bits can number; raise the least count")
+    return ids
+
+
+def _told(blocks: list[int], part: int, ids: list[np.ndarray], found: pa.StructArray) -> pa.Table:
+    """One row for each block with its numbers; the first lists what was ``found``."""
+    lists = pa.ListArray.from_arrays(pa.array([0] + [len(found)] * len(blocks), pa.int32()), found)
+    arrays = [pa.array(blocks), pa.array([part] * len(blocks), pa.int32()), pa.array([pack(x) for x in ids], pa.binary()), lists]
+    return pa.Table.from_arrays(arrays, ["block", "part", "ids", "found"])
+
+
+def _names(told: pa.Table) -> np.ndarray:
+    """All numbers given to a block, in the order of the ranges."""
+    order = np.argsort(told.column("part").to_numpy())
+    return np.concatenate([np.zeros(0, np.int64), *[unpack(told.column("ids")[int(i)].as_py()) for i in order]])
+
+
+def _row(block: pa.Table, ids: np.ndarray) -> pa.Table:
+    columns = {"block": [block.column("block")[0].as_py()], "ids": [pack(ids)]}
+    return pa.Table.from_batches([record_batch(columns, pa.schema([("block", pa.int64()), ("ids", pa.binary())]))])
+
+
+def _numbered(dealt: DataFrame, least: int, bits: int) -> DataFrame:
+    """For each block and range the numbers of its words, 0 for those found less than ``least`` times in all. The first
+    row of a range also lists the frequent words ``found``."""
+    entry = pa.struct([("lang", pa.string()), ("word", pa.string()), ("id", pa.int64()), ("n", pa.int64())])
+
+    def run(table: pa.Table) -> pa.Table:
+        lists, part = table.column("words").combine_chunks(), table.column("part")[0].as_py()
+        lang, word, n = lists.flatten().flatten()
+        # No word holds a tab, so the joined text tells both apart.
+        keys = pa.compute.binary_join_element_wise(lang, word, "\t").dictionary_encode()
+        groups = Groups(keys.indices.to_numpy())
+        total = groups.reduce(np.add, n.to_numpy())
+        ids = _ids(total >= least, bits, part)
+        often = pa.array(groups.order[groups.starts][ids > 0])
+        values = [lang.take(often), word.take(often), pa.array(ids[ids > 0]), pa.array(total[ids > 0])]
+        told = np.split(ids[groups.slots], np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        return _told(table.column("block").to_pylist(), part, told, pa.StructArray.from_arrays(values, fields=list(entry)))
+
+    kind = "array<struct<lang:string,word:string,id:bigint,n:bigint>>"
+    return dealt.groupBy("part").applyInArrow(run, f"block bigint, part int, ids binary, found {kind}")
+
+
+def _first_round(blocks: DataFrame, numbers: DataFrame, bits: int) -> DataFrame:
     """The texts as numbers of frequent words; 0 stands for others and between pieces."""
 
-    def run(block: pa.Table, known: pa.Table) -> pa.Table:
-        slots = unpack(block.column("codes")[0].as_py())
-        ids = np.zeros(int(slots.max(initial=0)) + 1, np.int64)
-        ids[known.column("place").to_numpy() + 1] = known.column("id").to_numpy()
-        columns = {"block": [block.column("block")[0].as_py()], "ids": [pack(ids[slots])]}
-        return pa.Table.from_batches([batch(columns, pa.schema([("block", pa.int64()), ("ids", pa.binary())]))])
+    def run(block: pa.Table, told: pa.Table) -> pa.Table:
+        order, _ = _parted(block.column("words")[0].values, bits)
+        ids = np.zeros(len(order) + 1, np.int64)
+        ids[order + 1] = _names(told)
+        return _row(block, ids[unpack(block.column("codes")[0].as_py())])
 
-    places = blocks.select(F.col("block").alias("of"), F.posexplode("words").alias("place", "x"))
-    known = places.select("of", "place", "x.lang", "x.word").join(numbers, ["lang", "word"]).select("of", "place", "id")
-    texts = blocks.select("block", "codes").groupBy("block")
-    return texts.cogroup(known.groupBy("of")).applyInArrow(run, "block bigint, ids binary")
+    told = numbers.select("block", "part", "ids").groupBy("block")
+    return blocks.groupBy("block").cogroup(told).applyInArrow(run, "block bigint, ids binary")
 
 
 def _packed(ids: np.ndarray) -> tuple[Groups, np.ndarray]:
@@ -174,7 +239,7 @@ def _filters(texts: DataFrame, bits: int) -> DataFrame:
                 parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
                 for part, a, b in zip(*np.unique(parts, return_index=True), np.append(np.flatnonzero(np.diff(parts)) + 1, len(keys))):
                     rows.append((found.column(0)[i].as_py(), int(part), *filled(keys[a:b], counts[a:b], bits)))
-                yield batch(dict(zip(FILTER.names, zip(*rows) if rows else [[]] * 6)), FILTER)
+                yield record_batch(dict(zip(FILTER.names, zip(*rows) if rows else [[]] * 6)), FILTER)
 
     return texts.mapInArrow(run, FILTER_FIELDS)
 
@@ -183,7 +248,6 @@ def _merged(filters: DataFrame, least: int, bits: int) -> DataFrame:
     """For each block and range the numbers of its phrases, 0 for those found less than ``least`` times in all. The
     first row of a range also lists the frequent phrases ``found``."""
     entry = pa.struct([("head", pa.int64()), ("tail", pa.int64()), ("id", pa.int64()), ("n", pa.int64())])
-    layout = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("ids", pa.binary()), ("found", pa.list_(entry))])
 
     def run(table: pa.Table) -> pa.Table:
         blocks, part = table.column("block").to_pylist(), table.column("part")[0].as_py()
@@ -192,16 +256,12 @@ def _merged(filters: DataFrame, least: int, bits: int) -> DataFrame:
         groups = Groups(np.concatenate([keys for keys, _ in entries]))
         n = groups.reduce(np.add, np.concatenate([counts for _, counts in entries]))
         often = n >= least
-        ids = np.where(often, np.cumsum(often) << bits | part, 0)
-        if ids.max(initial=0) >> 32:
-            raise ValueError("more frequent phrases than 32 bits can number; raise the least count")
+        ids = _ids(often, bits, part)
         phrases = restore(groups.distinct[often]).astype(np.int64)
         values = [phrases >> 32 & 0xFFFFFFFF, phrases & 0xFFFFFFFF, ids[often], n[often]]
         found = pa.StructArray.from_arrays([pa.array(v) for v in values], fields=list(entry))
         told = np.split(ids[groups.slots], np.cumsum([len(keys) for keys, _ in entries])[:-1])
-        lists = pa.ListArray.from_arrays(pa.array([0] + [len(found)] * len(blocks), pa.int32()), found)
-        arrays = [pa.array(blocks), pa.array([part] * len(blocks), pa.int32()), pa.array([pack(x) for x in told], pa.binary()), lists]
-        return pa.Table.from_arrays(arrays, schema=layout)
+        return _told(blocks, part, told, found)
 
     return filters.groupBy("part").applyInArrow(run, f"block bigint, part int, ids binary, found {FOUND}")
 
@@ -212,12 +272,9 @@ def _next_round(texts: DataFrame, merged: DataFrame) -> DataFrame:
     def run(text: pa.Table, told: pa.Table) -> pa.Table:
         ids = unpack(text.column("ids")[0].as_py())
         groups, at = _packed(ids)
-        order = np.argsort(told.column("part").to_numpy())
-        names = np.concatenate([np.zeros(0, np.int64), *[unpack(told.column("ids")[int(i)].as_py()) for i in order]])
         longer = np.zeros(len(ids), np.int64)
-        longer[at] = names[groups.slots]
-        columns = {"block": [text.column("block")[0].as_py()], "ids": [pack(longer)]}
-        return pa.Table.from_batches([batch(columns, pa.schema([("block", pa.int64()), ("ids", pa.binary())]))])
+        longer[at] = _names(told)[groups.slots]
+        return _row(text, longer)
 
     told = merged.select("block", "part", "ids").groupBy("block")
     return texts.groupBy("block").cogroup(told).applyInArrow(run, "block bigint, ids binary")
@@ -231,9 +288,11 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     bits = max(3, (tokens // RANGE_TOKENS).bit_length())
     words = blocks.select(F.explode("words").alias("x")).select("x.*")
     totals = store(words.groupBy("lang").agg(F.sum("n").alias("total")), "phrase-totals")
-    numbers = store(_numbered(words, least, 1 << bits), "phrase-words")
-    texts = store(_first_round(blocks, numbers), "phrase-texts")
-    level = numbers.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.lit(1).alias("size"), "n")
+    numbers = store(_numbered(_dealt(blocks, bits), least, bits), "phrase-words")
+    texts = store(_first_round(blocks, numbers, bits), "phrase-texts")
+    level = numbers.select(F.explode("found").alias("x")).select(
+        "x.id", "x.lang", F.col("x.word").alias("phrase"), F.col("x.word").alias("last"), F.lit(1).alias("size"), "x.n"
+    )
     levels = level
     for size in range(2, longest + 1):
         merged = store(_merged(_filters(texts, bits), least, bits), "phrase-counts")

@@ -9,7 +9,7 @@ import pytest
 from viewlens.llm import decontaminate, line_dedup
 
 
-def distance(a: bytes, b: bytes) -> int:
+def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         new = [i]
@@ -32,24 +32,27 @@ def test_edit_distance():
         a = "".join(rng.choices("ab", k=rng.randrange(12)))
         b = edited(rng, a, rng.randrange(5)) if a else "ab"
         for edits in (0, 1, 2, 3):
-            assert line_dedup.within(a, b, edits) == (distance(a.encode(), b.encode()) <= edits), (a, b, edits)
+            assert line_dedup.within(a, b, edits) == (distance(a, b) <= edits), (a, b, edits)
 
 
 @pytest.mark.parametrize("edits", [1, 2])
 def test_lines_left(spark, edits):
     rng = random.Random(edits)
-    bases = ["".join(rng.choices("abcdé  ", k=rng.randrange(5, 60))) for _ in range(25)]
+    bases = ["".join(rng.choices("abcdé文字列  ", k=rng.randrange(5, 60))) for _ in range(25)]
     docs = [(i, "\n".join(edited(rng, rng.choice(bases), rng.randrange(5)) for _ in range(6)), "x") for i in range(40)]
+    # A large group of near copies, which are not all similar to each other, and lines that share only their start.
+    docs += [(100 + i, edited(rng, "абвгд" * 8, rng.randrange(5)), "x") for i in range(80)]
+    docs += [(200 + i, "the same start of " + "".join(rng.choices("abcdefgh", k=12)), "x") for i in range(40)]
     docs += [(40, None, "x"), (41, "", "x"), (42, "\n\n", "x"), (5, docs[5][1], "again")]
     frame = spark.createDataFrame(docs, "doc_id bigint, text string, line string").repartition(4)
     earlier, expected = [], {}
     for i, text, _ in sorted(docs[:-1]):
         left = []
         for line in (text or "").split("\n"):
-            if len(line) < 20 or all(distance(line.encode(), x) > edits for x in earlier):
+            if len(line) < 20 or all(distance(line, x) > edits for x in earlier):
                 left.append(line)
             if len(line) >= 20:
-                earlier.append(line.encode())
+                earlier.append(line)
         expected[i] = None if text is None else "\n".join(left)
     rows = line_dedup.without_repeats(frame, edits).collect()
     assert len(rows) == len(docs)

@@ -34,8 +34,9 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Sums from which the hash of any stretch of ``data`` follows; see ``stretch_hashes``."""
-    return np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers(len(data)), dtype=np.uint64))
+    """Sums from which the hash of any stretch of ``data`` (bytes, or wider code points) follows; see ``stretch_hashes``."""
+    values = BYTE_VALUES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(1))
+    return np.append(np.uint64(0), np.cumsum(values * powers(len(data)), dtype=np.uint64))
 
 
 def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

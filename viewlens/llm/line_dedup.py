@@ -5,6 +5,10 @@ distinct line is therefore entered under its own segments, and looks for the sub
 segment of a line of its own or a slightly smaller length, at the few places where such a segment can lie. Lines that
 meet under a key and have nearly the same letters are compared by a bit-parallel edit distance on a narrow band.
 
+A line needs only one similar earlier line. So the lines under a key are first compared with the earliest one there, and
+only those that stay open go on to the next few, and then to eight times as many. A large group of similar lines is settled
+by its first members, without comparing every two of it.
+
 Order is by doc_id, then line number. A line goes if an equal or similar line comes first anywhere, whether or not
 that one goes itself. Lines below ``least`` characters stay: they repeat for good reasons.
 
@@ -26,7 +30,6 @@ from viewlens.llm.tables import broadcast_if_small, read, store
 
 LETTERS = 7
 LETTER_BITS = (1 << (8 * LETTERS)) - 1
-LETTER_UNITS = np.uint64(1) << (8 * (np.arange(256, dtype=np.uint64) % np.uint64(LETTERS)))
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -63,13 +66,12 @@ def _entries(lines: DataFrame, edits: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.take(pa.array(np.unique(batch.column(0).to_numpy(), return_index=True)[1]))
-            ids, texts = batch.column(0).to_numpy(), batch.column(1).cast(pa.large_binary())
-            offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-            data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-            starts = offsets[:-1] - offsets[0]
-            sizes, sums = np.diff(offsets), prefix_hashes(data)
+            ids, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            data = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            starts, sums = np.cumsum(sizes) - sizes, prefix_hashes(data)
             # Seven counters of one byte, by letter. Carries do no harm: only differences of such numbers are read.
-            totals = np.append(np.uint64(0), np.cumsum(LETTER_UNITS[data], dtype=np.uint64))
+            totals = np.append(np.uint64(0), np.cumsum(np.uint64(1) << (data % LETTERS * 8).astype(np.uint64), dtype=np.uint64))
             letters = ((totals[starts + sizes] - totals[starts]) & np.uint64(LETTER_BITS)).view(np.int64)
 
             def keys(length: np.ndarray, i: int, shift: int) -> pa.RecordBatch:
@@ -107,34 +109,45 @@ def _lines(docs: DataFrame, least: int) -> DataFrame:
     return rows.where(F.length("text") >= least).withColumn("line", F.xxhash64("text"))
 
 
-def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of distinct lines, each given as ``line`` and ``text``, that are within ``edits`` bytes' edits."""
+def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """The lines of ``pairs`` (line, earlier) that are within ``edits`` of the earlier one, each once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [within(x, y, edits) for x, y in zip(*(batch.column(i).to_pylist() for i in (1, 2)), strict=True)]
+            yield batch.select([0]).filter(pa.array(near, pa.bool_()))
+
+    other = texts.select(F.col("line").alias("earlier"), F.col("text").alias("earlier_text"))
+    both = pairs.join(texts, "line").join(other, "earlier").select("line", "text", "earlier_text")
+    return both.mapInArrow(run, "line bigint").distinct()
+
+
+def similar_lines(lines: DataFrame, first: DataFrame, edits: int) -> DataFrame:
+    """Distinct lines with an earlier one within ``edits`` edits. ``first`` has the place where each ``line`` first occurs."""
     same = Window.partitionBy("key")
     met = _entries(lines, edits).withColumns(
         {"least": F.min("line").over(same), "most": F.max("line").over(same), "owned": F.max("own").over(same)}
     )
-    met = store(met.where("least < most AND owned").select("key", "line", "own", "letters").distinct(), "line-keys")
-    segment = met.where("own").select("key", F.col("line").alias("a"), F.col("letters").alias("a_letters"))
-    search = met.select("key", F.col("line").alias("b"), F.col("letters").alias("b_letters"), F.col("own").alias("b_own"))
-    # Lines that meet by their own segments would meet twice, once in each role.
-    once = F.when(F.col("b_own"), F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b"))
-    close = once & (_letters_apart("a_letters", "b_letters") <= 2 * edits)
-    pairs = segment.join(search, (segment["key"] == search["key"]) & close).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    )
-    pairs = store(pairs.distinct(), "line-pairs")
-    needed = store(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line-texts")
+    met = met.where("least < most AND owned").groupBy("key", "line").agg(F.max("own").alias("own"), F.max("letters").alias("letters"))
+    met = store(met, "line-keys")
+    rank = F.row_number().over(same.orderBy("first", "line"))
+    met = store(met.join(first.select("line", "first"), "line").withColumn("rank", rank).drop("first"), "line-ranks")
+    needed = store(met.select("line").distinct(), "line-texts")
     texts = store(lines.join(broadcast_if_small(needed), "line").select("line", "text").dropDuplicates(["line"]), "line-texts")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (batch.column(i).cast(pa.binary()).to_pylist() for i in (2, 3))
-            near = [within(x.decode("latin-1"), y.decode("latin-1"), edits) for x, y in zip(left, right, strict=True)]
-            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
-
-    named = lambda c: texts.select(F.col("line").alias(c), F.col("text").alias(f"{c}_text"))
-    both = pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "a_text", "b_text")
-    return both.mapInArrow(run, "a bigint, b bigint")
+    settled = lines.sparkSession.createDataFrame([], "line bigint")
+    low, high = 1, 1
+    while True:
+        later = met.where(F.col("rank") > low).join(settled, "line", "left_anti")
+        if later.isEmpty():
+            return settled
+        before = met.where(F.col("rank").between(low, high)).select(
+            "key", F.col("line").alias("earlier"), F.col("own").alias("owned"), F.col("letters").alias("others"), F.col("rank").alias("place")
+        )
+        close = (F.col("own") | F.col("owned")) & (_letters_apart("letters", "others") <= 2 * edits)
+        pairs = later.join(before, "key").where((F.col("rank") > F.col("place")) & close).select("line", "earlier").distinct()
+        settled = store(settled.union(_near(pairs, texts, edits)), "line-settled")
+        low, high = high + 1, 8 * (high + 1)
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) -> DataFrame:
@@ -142,12 +155,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) -> DataFram
     lines = _lines(docs, least)
     at = F.struct("doc_id", "place")
     first = store(lines.groupBy("line").agg(F.min(at).alias("first"), F.count("*").alias("n")), "line-firsts")
-    pairs = similar_lines(lines, edits)
-    order = lambda c: first.select(F.col("line").alias(c), F.col("first").alias(f"{c}_first"))
-    later = pairs.join(order("a"), "a").join(order("b"), "b").select(
-        F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line")
-    )
-    later = later.distinct().withColumn("similar", F.lit(True))
+    later = similar_lines(lines, first, edits).withColumn("similar", F.lit(True))
     known = first.join(later, "line", "left").where("n > 1 OR similar").select("line", "first", "similar")
     known = broadcast_if_small(store(known, "line-repeats"))
     gone = F.col("similar").isNotNull() | ~at.eqNullSafe(F.col("first"))

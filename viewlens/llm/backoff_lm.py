@@ -21,17 +21,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.llm.bpe import text_slices
 from viewlens.llm.hashing import BASE, mix, word_hashes
+from viewlens.llm.packing import pack, pack_keys, ranges, record_batch, unpack, unpack_keys
 from viewlens.llm.tables import read, store
 
 END = np.uint64(1)
 BLOCK_BYTES = 8 << 20
-RANGE_TOKENS = 1 << 20
+RANGE_TOKENS = 1 << 19
 LEAST = 2
 BLOCK = "block bigint, doc_ids array<bigint>, lengths array<int>, trained array<boolean>, codes binary, words binary"
 PIECE = "size int, part int, keys binary, values array<binary>"
@@ -62,35 +62,12 @@ def _key(*words: np.ndarray) -> np.ndarray:
     return total
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compresses 64-bit values by byte planes, so that the empty upper bytes of small numbers take no room."""
-    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T)
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
-
-
-def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
-def _pack_keys(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def _unpack_keys(packed: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(packed, np.uint64), dtype=np.uint64)
-
-
-def _batch(columns: dict[str, list], layout: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in layout], schema=layout)
-
-
 def _coded(docs: DataFrame, trained: Column) -> DataFrame:
     """Blocks of texts: their distinct ``words`` (hashes), and the tokens as places in ``words``."""
 
     def row(ids: list, flags: list, parts: list[np.ndarray], lengths: list[int]) -> pa.RecordBatch:
         words, codes = np.unique(np.concatenate(parts), return_inverse=True)
-        values = [[uuid.uuid4().int >> 66], [ids], [lengths], [flags], [_pack(codes.astype(np.int64))], [_pack_keys(words)]]
+        values = [[uuid.uuid4().int >> 66], [ids], [lengths], [flags], [pack(codes.astype(np.int64))], [pack_keys(words)]]
         kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.binary(), pa.binary()]
         names = ["block", "doc_ids", "lengths", "trained", "codes", "words"]
         return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], names)
@@ -116,7 +93,7 @@ def _coded(docs: DataFrame, trained: Column) -> DataFrame:
 
 
 def _opened(x: dict) -> Runs:
-    words, last = _unpack_keys(x["words"]), _unpack(x["codes"])
+    words, last = unpack_keys(x["words"]), unpack(x["codes"])
     lengths = np.array(x["lengths"], np.int64)
     starts = np.cumsum(lengths) - lengths
     before = np.append(0, last[:-1])
@@ -132,12 +109,9 @@ def _opened(x: dict) -> Runs:
 
 def _pieces(size: int, keys: np.ndarray, values: list[np.ndarray], parts: int) -> list[dict]:
     """Sorted keys with their values, split into ``parts`` equal ranges of all possible keys."""
-    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
-    bounds = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
     return [
-        {"size": size, "part": i, "keys": _pack_keys(keys[a:b]), "values": [_pack(v[a:b]) for v in values]}
-        for i, (a, b) in enumerate(zip(bounds, bounds[1:]))
-        if a < b
+        {"size": size, "part": i, "keys": pack_keys(keys[a:b]), "values": [pack(v[a:b]) for v in values]}
+        for i, a, b in ranges(keys, parts)
     ]
 
 
@@ -172,10 +146,10 @@ def _answered(pieces: DataFrame, weights: bool) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda x: x["block"])
-        keys = [_unpack_keys(x["keys"]) for x in rows]
+        keys = [unpack_keys(x["keys"]) for x in rows]
         bounds = np.cumsum([len(k) for k in keys])[:-1]
         distinct, first, places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        column = lambda k: np.concatenate([_unpack(x["values"][k]) for x in rows])
+        column = lambda k: np.concatenate([unpack(x["values"][k]) for x in rows])
         total = lambda k: np.bincount(places, column(k), len(distinct))
 
         def share(k: int) -> np.ndarray:
@@ -195,8 +169,8 @@ def _answered(pieces: DataFrame, weights: bool) -> DataFrame:
             answers[first[n > 0]] += 1
         columns = {name: [x[name] for x in rows] for name in ("block", "size", "part")}
         columns["distinct"] = [seen] + [0] * (len(rows) - 1)
-        columns["answer"] = [_pack(a) for a in np.split(answers, bounds)]
-        return pa.Table.from_batches([_batch(columns, layout)])
+        columns["answer"] = [pack(a) for a in np.split(answers, bounds)]
+        return pa.Table.from_batches([record_batch(columns, layout)])
 
     layout = pa.schema(
         [("block", pa.int64()), ("size", pa.int32()), ("part", pa.int32()), ("distinct", pa.int64()), ("answer", pa.binary())]
@@ -206,7 +180,7 @@ def _answered(pieces: DataFrame, weights: bool) -> DataFrame:
 
 def _joined(answers: pa.Table, size: int, kind: type = np.int64) -> np.ndarray:
     rows = sorted((x for x in answers.to_pylist() if x["size"] == size), key=lambda x: x["part"])
-    return np.concatenate([np.zeros(0, kind), *[_unpack(x["answer"], kind) for x in rows]])
+    return np.concatenate([np.zeros(0, kind), *[unpack(x["answer"], kind) for x in rows]])
 
 
 def _passed(blocks: DataFrame, answers: DataFrame, everything: int, parts: int) -> DataFrame:
@@ -238,7 +212,7 @@ def _passed(blocks: DataFrame, answers: DataFrame, everything: int, parts: int)
             sent[of[left]] = True
             slots = np.cumsum(sent)
             pieces = _pieces(size, keys[sent], [v[sent] for v in taken], parts)
-            return _pack(np.where(left, slots[of], 0)), pieces
+            return pack(np.where(left, slots[of], 0)), pieces
 
         def one_of_each(answers: np.ndarray, places: np.ndarray) -> np.ndarray:
             at = np.zeros(len(answers), np.int64)
@@ -254,7 +228,7 @@ def _passed(blocks: DataFrame, answers: DataFrame, everything: int, parts: int)
             "lengths": [x["lengths"]], "n_known": [total((single > 0).astype(np.int64))], "base": [total(np.log10(p1))],
             "arcs": [total(arcs)], "failed": [[one, both]], "pieces": [pieces + more],
         }
-        return pa.Table.from_batches([_batch(columns, layout)])
+        return pa.Table.from_batches([record_batch(columns, layout)])
 
     piece = pa.struct([("size", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("values", pa.list_(pa.binary()))])
     layout = pa.schema(
@@ -276,12 +250,12 @@ def _scored(passed: DataFrame, weights: DataFrame) -> DataFrame:
         scores = np.array(x["arcs"])
         for size, slots in enumerate(x["failed"], 1):
             known = np.append(0.0, _joined(weights, size, np.float64))
-            scores += np.add.reduceat(known[_unpack(slots)], np.cumsum(lengths) - lengths)
+            scores += np.add.reduceat(known[unpack(slots)], np.cumsum(lengths) - lengths)
         columns = {
             "doc_id": x["doc_ids"], "held_out": x["held_out"], "n_tokens": lengths, "n_known": x["n_known"],
             "base_score": x["base"], "score": scores,
         }
-        return pa.Table.from_batches([_batch(columns, layout)])
+        return pa.Table.from_batches([record_batch(columns, layout)])
 
     layout = pa.schema(
         [

@@ -25,6 +25,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlens.llm.hashing import LOWER
 from viewlens.llm.tables import read
 
 SLICE_BYTES = 4 << 20
@@ -81,6 +82,26 @@ def take_runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+@lru_cache(maxsize=None)
+def _folding(tokenizer: str) -> np.ndarray | None:
+    """What the tokenizer itself makes of single bytes before it looks at words: lower case, or one kind of space."""
+    rule = json.loads(tokenizer).get("normalizer") or {}
+    rules = rule.get("normalizers", [rule])
+    spaces = lambda r: r.get("pattern") == {"Regex": r"\s+"} and r.get("content") == " "
+    if any(r.get("type") not in ("NFC", "Lowercase") and not spaces(r) for r in rules):
+        return None
+    table = LOWER.copy() if any(r.get("type") == "Lowercase" for r in rules) else np.arange(256, dtype=np.uint8)
+    if any(map(spaces, rules)):
+        table[9:14] = 32
+    return table
+
+
+def folded(data: np.ndarray, tokenizer: str) -> np.ndarray:
+    """``data`` with the same ids but fewer distinct words, where the tokenizer doesn't tell them apart."""
+    table = _folding(tokenizer)
+    return data if table is None else table[data]
+
+
 def encode_words(words: list[str], tokenizer) -> list[bytes]:
     """Each word's ids as 32-bit integers. A worker remembers the first words that it meets, up to a fixed number."""
     known = KNOWN_WORDS.setdefault(id(tokenizer), {})
@@ -116,7 +137,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(1)):
-                ids, bounds = encode_slice(data, offsets, _tokenizer(tokenizer))
+                ids, bounds = encode_slice(folded(data, tokenizer), offsets, _tokenizer(tokenizer))
                 lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], lists], ["doc_id", "ids"])
 

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewlens.llm.bpe import _tokenizer, encode_slice, text_slices, tokenizer_text
+from viewlens.llm.bpe import _tokenizer, encode_slice, folded, text_slices, tokenizer_text
 from viewlens.llm.tables import read, store
 from viewlens.session import run_folder
 
@@ -85,7 +85,7 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int | None = 1
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(1)):
-                ids, bounds = encode_slice(data, offsets, _tokenizer(tokenizer))
+                ids, bounds = encode_slice(folded(data, tokenizer), offsets, _tokenizer(tokenizer))
                 if end_id is not None:
                     ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 segment = pack_segment(batch.column(0)[first:end].to_pylist(), np.diff(bounds), ids, bits)

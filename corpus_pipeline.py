@@ -1,6 +1,9 @@
 """The corpus pipeline: from raw documents to token ids, one stored stage after the other.
 
 Each stage takes the session, the documents that the one before it left, and the folder of input tables.
+
+Defined results: documents without text or words are rejected by the quality rules; of equal documents one stays, unless
+they have no doc_id; an empty table gives an empty result; columns other than those of documents end with the last stage.
 """
 
 from __future__ import annotations
@@ -35,7 +38,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def tokenization(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids, their number, and the text that they decode to."""
     tokenizer = bpe.tokenizer_text("byte_bpe_50k.json")
-    coded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    # Stored in between, so that no task needs one Python process to encode and another to decode at the same time.
+    coded = bpe.decode(store(bpe.encode(docs, tokenizer), "corpus-ids"), tokenizer)
     return coded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.col("decoded").alias("text"))
 
 

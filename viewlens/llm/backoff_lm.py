@@ -93,17 +93,18 @@ def _coded(docs: DataFrame, trained: Column) -> DataFrame:
 
 
 def _opened(x: dict) -> Runs:
-    words, last = unpack_keys(x["words"]), unpack(x["codes"])
+    # Places in a block fit 32 bits, which halves what a task holds of each token.
+    words, last = unpack_keys(x["words"]), unpack(x["codes"]).astype(np.int32)
     lengths = np.array(x["lengths"], np.int64)
     starts = np.cumsum(lengths) - lengths
-    before = np.append(0, last[:-1])
+    before = np.roll(last, 1)
     before[starts] = np.searchsorted(words, END)
     pairs, pair = np.unique(_key(words[before], words[last]), return_inverse=True)
+    pair = pair.astype(np.int32)
     inner = np.ones(len(last), bool)
     inner[starts] = False
-    at = np.flatnonzero(inner)
-    triple = np.full(len(last), -1)
-    triples, triple[at] = np.unique(_key(words[before[at - 1]], words[before[at]], words[last[at]]), return_inverse=True)
+    triple = np.full(len(last), -1, np.int32)
+    triples, triple[inner] = np.unique(_key(words[np.roll(before, 1)[inner]], words[before[inner]], words[last[inner]]), return_inverse=True)
     return Runs(starts, words, last, before, pairs, pair, triples, triple)
 
 
@@ -191,42 +192,44 @@ def _passed(blocks: DataFrame, answers: DataFrame, everything: int, parts: int)
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         x = block.to_pylist()[0]
         runs = _opened(x)
+        total = lambda v: np.add.reduceat(v, runs.starts)
         words, pairs, triples = (_joined(answers, size) for size in (1, 2, 3))
-        n_words, n_pairs = words >> 1, pairs >> 1
-        single, context, two = n_words[runs.last], n_words[runs.before], n_pairs[runs.pair]
-        three = np.append(triples >> 1, 0)[runs.triple]
-        state = np.append(0, runs.pair[:-1])
-        longer = np.append(0, two[:-1])
+        single, context = (words >> 1)[runs.last], (words >> 1)[runs.before]
+        two, three = (pairs >> 1)[runs.pair], np.append(triples >> 1, 0)[runs.triple]
+        longer = np.roll(two, 1)
         longer[runs.starts] = 0
-        p1 = (2 * single + 1) / everything
-        p2 = (2 * two - 1) / np.maximum(2 * context, 1)
-        p3 = (2 * three - 1) / np.maximum(2 * longer, 1)
-        arcs = np.log10(np.where(three > 0, p3, np.where(two > 0, p2, p1)))
+        n_known = total((single > 0).astype(np.int64))
+        arcs = (2 * single + 1) / everything
+        base = total(np.log10(arcs))
+        np.divide(2 * two - 1, 2 * context, out=arcs, where=two > 0)
+        np.divide(2 * three - 1, 2 * longer, out=arcs, where=three > 0)
+        arcs = total(np.log10(arcs, out=arcs))
+
+        def one_of_each(answers: np.ndarray, places: np.ndarray) -> np.ndarray:
+            at = np.zeros(len(answers), np.int32)
+            at[places[places >= 0]] = np.flatnonzero(places >= 0)
+            return at[answers & 1 > 0]
 
-        def states(size: int, keys: np.ndarray, of: np.ndarray, left: np.ndarray, own: np.ndarray, shares: list[np.ndarray]):
+        def states(size: int, keys: np.ndarray, of: np.ndarray, left: np.ndarray, own: np.ndarray, shares: list) -> tuple[bytes, list[dict]]:
+            """Which states (``of`` each token) are left by a failure arc, and what the ``own`` arcs take of theirs."""
             taken = [np.zeros(len(keys), np.int64) for _ in shares]
             for k in (0, 2):
-                taken[k] = np.bincount(of[own], shares[k][own], len(keys)).astype(np.int64)
-                taken[k + 1][of[own]] = shares[k + 1][own]
+                taken[k] = np.bincount(of[own], shares[k], len(keys)).astype(np.int64)
+                taken[k + 1][of[own]] = shares[k + 1]
             sent = taken[0] > 0
             sent[of[left]] = True
-            slots = np.cumsum(sent)
             pieces = _pieces(size, keys[sent], [v[sent] for v in taken], parts)
-            return pack(np.where(left, slots[of], 0)), pieces
-
-        def one_of_each(answers: np.ndarray, places: np.ndarray) -> np.ndarray:
-            at = np.zeros(len(answers), np.int64)
-            at[places[places >= 0]] = np.flatnonzero(places >= 0)
-            return at[answers & 1 > 0]
-
-        left_two, left_one = (longer > 0) & (three == 0), (context >= LEAST) & (two == 0)
-        one, pieces = states(1, runs.words, runs.before, left_one, one_of_each(pairs, runs.pair), [2 * two - 1, 2 * context, 2 * single + 1, np.full(len(two), everything)])
-        both, more = states(2, runs.pairs, state, left_two, one_of_each(triples, runs.triple), [2 * three - 1, 2 * longer, 2 * two - 1, 2 * context])
-        total = lambda v: np.add.reduceat(v, runs.starts)
+            return pack(np.where(left, np.cumsum(sent)[of], 0)), pieces
+
+        own = one_of_each(pairs, runs.pair)
+        shares = [2 * two[own] - 1, 2 * context[own], 2 * single[own] + 1, everything]
+        one, pieces = states(1, runs.words, runs.before, (context >= LEAST) & (two == 0), own, shares)
+        own = one_of_each(triples, runs.triple)
+        shares = [2 * three[own] - 1, 2 * longer[own], 2 * two[own] - 1, 2 * context[own]]
+        both, more = states(2, runs.pairs, np.roll(runs.pair, 1), (longer > 0) & (three == 0), own, shares)
         columns = {
             "block": [x["block"]], "doc_ids": [x["doc_ids"]], "held_out": [[not t for t in x["trained"]]],
-            "lengths": [x["lengths"]], "n_known": [total((single > 0).astype(np.int64))], "base": [total(np.log10(p1))],
-            "arcs": [total(arcs)], "failed": [[one, both]], "pieces": [pieces + more],
+            "lengths": [x["lengths"]], "n_known": [n_known], "base": [base], "arcs": [arcs], "failed": [[one, both]], "pieces": [pieces + more],
         }
         return pa.Table.from_batches([record_batch(columns, layout)])
 

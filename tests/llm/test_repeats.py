@@ -51,5 +51,19 @@ def test_passages_just_around_the_length(spark):
         assert bytes(r.left).decode() == left, r.doc_id
 
 
+def test_rows_without_doc_id_or_sharing_one(spark):
+    rng = random.Random(6)
+    noise = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = noise(900)
+    rows = [
+        (5, noise(2999) + "1" + passage), (5, "short"), (5, None), (6, passage + noise(100)), (None, noise(49) + "2" + passage),
+        (None, noise(19) + "3" + passage[:600]), (None, None), *[(7, passage[::-1])] * 3,
+    ]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)
+    result = repeats.without_repeats(docs).collect()
+    expected = [(5, 3900, 3000), (5, 5, 5), (5, 0, 0), (6, 1000, 100), (None, 950, 50), (None, 620, 20), (None, 0, 0), *[(7, 900, 0)] * 3]
+    assert sorted(((r.doc_id, r.n_bytes, len(r.left)) for r in result), key=str) == sorted(expected, key=str)
+
+
 def test_no_rows(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id int, text string")).collect() == []

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from viewlens.llm.bpe import text_slices
 from viewlens.llm.hashing import BASE, mix, word_hashes
 from viewlens.llm.packing import pack, pack_keys, ranges, record_batch, unpack, unpack_keys
-from viewlens.llm.tables import read, store
+from viewlens.llm.tables import read, store, store_only
 
 END = np.uint64(1)
 BLOCK_BYTES = 8 << 20
@@ -270,17 +270,6 @@ def _scored(passed: DataFrame, weights: DataFrame) -> DataFrame:
     return passed.drop("pieces").groupBy("block").cogroup(weights.groupBy("block")).applyInArrow(run, names)
 
 
-def _store_only(df: DataFrame, job: str) -> DataFrame:
-    """Stores ``df`` and frees the rows shuffled for it, which are larger than all that later steps read."""
-    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(name, "false")
-    conf.set(name, "true")
-    try:
-        return store(df, job)
-    finally:
-        conf.set(name, before)
-
-
 def score(docs: DataFrame, trained: Column) -> DataFrame:
     """Scores every document with the model of those where ``trained`` holds."""
     blocks = store(_coded(docs, trained), "lm-blocks")
@@ -288,9 +277,9 @@ def score(docs: DataFrame, trained: Column) -> DataFrame:
     held = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n)
     tokens, size = (x or 0 for x in blocks.agg(F.sum(used), F.sum(held)).first())
     parts = 8 + size // RANGE_TOKENS
-    answers = _store_only(_answered(_counted(blocks, parts), weights=False), "lm-counts")
+    answers = store_only(_answered(_counted(blocks, parts), weights=False), "lm-counts")
     words = answers.where("size = 1").agg(F.sum("distinct")).first()[0] or 0
-    passed = _store_only(_passed(blocks, answers, 2 * tokens + words + 1, parts), "lm-passed")
+    passed = store_only(_passed(blocks, answers, 2 * tokens + words + 1, parts), "lm-passed")
     pieces = passed.select("block", F.explode("pieces").alias("x")).select("block", "x.*")
     scored = _scored(passed, _answered(pieces, weights=True))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

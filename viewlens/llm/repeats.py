@@ -7,9 +7,12 @@ leaves doubt: does the text right of the piece occur again; for each group of 16
 have in common occur again (if not, none of them does) or all that they cover (if so, all do); and, near the ends of
 long matches, does the single string occur again. All answers are counts over 64-bit hashes of the text.
 
-Defined results: NULL is an empty text; repeated rows are copies of each other, as any equal texts are; rows that
-share a doc_id but not their text are judged as one for what to remove; matches never cross documents; an empty table
-gives an empty result; other columns are not read.
+Texts are long and what is known about them is short, so both meet by a shuffle on a hash of the row at every size, and
+each step's shuffled rows are freed once its result is stored.
+
+Defined results: NULL is an empty text; repeated rows are copies of each other, as any equal texts are; each row is judged
+by itself, also where doc_id is NULL or shared by different texts; matches never cross documents; an empty table gives an
+empty result; other columns are not read.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from viewlens.llm.bpe import take_runs, text_slices
 from viewlens.llm.hashing import mix, prefix_hashes, stretch_hashes
-from viewlens.llm.tables import BROADCAST_ROWS, read, store
+from viewlens.llm.tables import read, store_only
 
 PIECE = 16
 GROUP = 16
@@ -54,8 +57,8 @@ def sampled(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, length: int
 
 
 def _hashed(docs: DataFrame, rows: Callable, layout: str) -> DataFrame:
-    """Runs ``rows(data, offsets, sums, lists)`` over slices of texts; it returns document numbers and columns."""
-    names = ["doc_id", *[part.split()[0] for part in layout.split(", ")]]
+    """Runs ``rows(data, offsets, sums, lists)`` over slices of texts; it returns places of texts and columns."""
+    names = ["row_id", *[part.split()[0] for part in layout.split(", ")]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,21 +69,25 @@ def _hashed(docs: DataFrame, rows: Callable, layout: str) -> DataFrame:
                 values = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns]
                 yield pa.RecordBatch.from_arrays([ids, *values], names)
 
-    return docs.mapInArrow(run, f"doc_id bigint, {layout}")
+    return docs.mapInArrow(run, f"row_id bigint, {layout}")
+
 
+def _flat(lists: pa.Array, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The text of each entry of the lists of structs, where that text starts, and the entries' fields.
 
-def _flat(lists: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The document number of each entry of the lists of structs, and the entries' fields."""
-    docs = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    return docs, offsets[docs], *[x.to_numpy(zero_copy_only=False).astype(np.int64) for x in lists.flatten().flatten()]
+    The last field is a string start. Where two rows have the same hash, it can lie beyond the end of one of them.
+    """
+    texts = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    fields = [x.to_numpy(zero_copy_only=False).astype(np.int64) for x in lists.flatten().flatten()]
+    inside = offsets[texts] + fields[-1] + length <= offsets[texts + 1]
+    return tuple(x[inside] for x in (texts, offsets[texts], *fields))
 
 
 def _beside(docs: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
-    """The texts with the list of all ``rows`` of their document; few rows are broadcast, else the texts shuffle."""
-    small = rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    fields = F.struct(*[c for c in rows.columns if c != "doc_id"])
-    lists = rows.groupBy("doc_id").agg(F.collect_list(fields).alias("entries"))
-    return docs.join(F.broadcast(lists) if small else lists, "doc_id", how).select("doc_id", "text", "entries")
+    """The texts with the set of all ``rows`` of theirs."""
+    fields = F.struct(*[c for c in rows.columns if c != "row_id"])
+    sets = rows.groupBy("row_id").agg(F.collect_set(fields).alias("entries"))
+    return docs.join(sets.hint("merge"), "row_id", how)
 
 
 def _again(key: str):
@@ -88,7 +95,10 @@ def _again(key: str):
 
 
 def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Runs of string starts, ``first`` to ``last`` (bytes from 0), such that each such string starts elsewhere too."""
+    """Runs of string starts, ``first`` to ``last`` (bytes from 0), such that each such string starts elsewhere too.
+
+    ``docs`` has a ``row_id`` and a ``text``.
+    """
     half = length // 2
 
     def pieces(data, offsets, sums, _):
@@ -97,12 +107,12 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         return places, stretch_hashes(sums, at, at + length - half + 1), at - start, first - start, last - start
 
     found = _hashed(docs, pieces, "key bigint, place bigint, first bigint, last bigint")
-    found = store(found.where("doc_id IS NOT NULL").withColumn("again", _again("key")).where("again").select(
-        "doc_id", *[F.col(c).cast("int") for c in ("place", "first", "last")]
+    found = store_only(found.withColumn("again", _again("key")).where("again").select(
+        "row_id", *[F.col(c).cast("int") for c in ("place", "first", "last")]
     ), "repeat-pieces")
 
     def groups(data, offsets, sums, lists):
-        places, start, piece, first, last = _flat(lists, offsets)
+        places, start, piece, first, last = _flat(lists, offsets, length)
         low, high = (piece - last) // GROUP, (piece - first) // GROUP
         each = np.repeat(np.arange(len(places)), high - low + 1)
         group = take_runs(low, high - low + 1)
@@ -118,22 +128,22 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         return places, shared, covered, np.maximum(begin, first[each]), np.minimum(top, last[each])
 
     rows = _hashed(_beside(docs, found), groups, "shared bigint, covered bigint, first bigint, last bigint")
-    rows = store(rows, "repeat-groups").withColumn("all", _again("covered"))
+    rows = store_only(rows, "repeat-groups").withColumn("all", _again("covered"))
     same = Window.partitionBy("shared")
     rows = rows.withColumns({"n": F.count("*").over(same), "doubt": F.max(~F.col("all")).over(same)}).where("n > 1")
-    rows = store(rows.select("doc_id", F.col("first").cast("int"), F.col("last").cast("int"), "all", "doubt"), "repeat-groups")
+    rows = store_only(rows.select("row_id", F.col("first").cast("int"), F.col("last").cast("int"), "all", "doubt"), "repeat-groups")
 
     def strings(data, offsets, sums, lists):
-        places, start, first, last = _flat(lists, offsets)
+        places, start, first, last = _flat(lists, offsets, length)
         each, at = np.repeat(np.arange(len(places)), last - first + 1), take_runs(first, last - first + 1)
         begin = start[each] + at
         return places[each], stretch_hashes(sums, begin, begin + length), at
 
-    open_rows = rows.where("doubt").select("doc_id", "first", "last")
+    open_rows = rows.where("doubt").select("row_id", "first", "last")
     single = _hashed(_beside(docs, open_rows), strings, "key bigint, first bigint")
     single = single.withColumn("again", _again("key")).where("again")
-    single = single.select("doc_id", F.col("first").cast("int"), F.col("first").cast("int").alias("last"))
-    return rows.where("all").select("doc_id", "first", "last").union(single)
+    single = single.select("row_id", F.col("first").cast("int"), F.col("first").cast("int").alias("last"))
+    return rows.where("all").select("row_id", "first", "last").union(single)
 
 
 def spans(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,18 +157,19 @@ def spans(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Each document's size in bytes, its removed ``spans`` (start, end) and the bytes that are ``left``."""
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, entries in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for row_id, entries in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 first, last = (x.to_numpy().astype(np.int64) for x in entries.values.flatten())
-                rows += [(doc_id, int(a), int(b)) for a, b in zip(*spans(first, last + length), strict=True)]
+                rows += [(row_id, int(a), int(b)) for a, b in zip(*spans(first, last + length), strict=True)]
             columns = list(zip(*rows, strict=True)) or [[], [], []]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "first", "end"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row_id", "first", "end"])
 
-    runs = repeated_strings(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    removed = store(runs.mapInArrow(merged, "doc_id bigint, first bigint, end bigint"), "repeat-spans")
+    runs = repeated_strings(docs.select("row_id", "text"), length).groupBy("row_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    removed = store_only(runs.mapInArrow(merged, "row_id bigint, first bigint, end bigint"), "repeat-spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,7 +187,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 )
 
     entries = "array<struct<first:bigint,end:bigint>>"
-    return _beside(docs, removed, "left").mapInArrow(cut, f"doc_id bigint, n_bytes bigint, spans {entries}, left binary")
+    return _beside(docs, removed, "left").select("doc_id", "text", "entries").mapInArrow(cut, f"doc_id bigint, n_bytes bigint, spans {entries}, left binary")
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:

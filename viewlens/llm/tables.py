@@ -23,6 +23,17 @@ def store(df: DataFrame, job: str) -> DataFrame:
     return write_table(df, run_folder(df.sparkSession, job))
 
 
+def store_only(df: DataFrame, job: str) -> DataFrame:
+    """Stores ``df`` and frees the rows shuffled for it, which are larger than all that later steps read."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, "false")
+    conf.set(name, "true")
+    try:
+        return store(df, job)
+    finally:
+        conf.set(name, before)
+
+
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Marks a stored table of short rows for broadcast if it has at most ``rows`` rows; else leaves it to shuffle."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from viewlens.llm.bpe import text_slices
 from viewlens.llm.hashing import BASE, mix, word_hashes
 from viewlens.llm.packing import pack, pack_keys, ranges, record_batch, unpack, unpack_keys
-from viewlens.llm.tables import read, store, store_only
+from viewlens.llm.tables import passing_folder, read, store, store_only
 
 END = np.uint64(1)
 BLOCK_BYTES = 8 << 20
@@ -116,8 +116,8 @@ def _pieces(size: int, keys: np.ndarray, values: list[np.ndarray], parts: int) -
     ]
 
 
-def _counted(blocks: DataFrame, parts: int) -> DataFrame:
-    """All runs of each block, with how often its training texts hold them."""
+def _counted(blocks: DataFrame, parts: int, sizes: range) -> DataFrame:
+    """All runs of ``sizes`` words of each block, with how often its training texts hold them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +125,8 @@ def _counted(blocks: DataFrame, parts: int) -> DataFrame:
                 x = batch.slice(i, 1).to_pylist()[0]
                 runs, used = _opened(x), np.repeat(np.array(x["trained"], bool), x["lengths"])
                 levels = [(runs.words, runs.last), (runs.pairs, runs.pair), (runs.triples, runs.triple)]
-                for size, (keys, places) in enumerate(levels, 1):
+                for size in sizes:
+                    keys, places = levels[size - 1]
                     n = np.bincount(places[used & (places >= 0)], minlength=len(keys)).astype(np.int64)
                     rows = _pieces(size, keys, [n], parts)
                     if rows:
@@ -272,14 +273,17 @@ def _scored(passed: DataFrame, weights: DataFrame) -> DataFrame:
 
 def score(docs: DataFrame, trained: Column) -> DataFrame:
     """Scores every document with the model of those where ``trained`` holds."""
-    blocks = store(_coded(docs, trained), "lm-blocks")
-    used = F.aggregate(F.zip_with("lengths", "trained", lambda n, t: F.when(t, n).otherwise(0)), F.lit(0).cast("bigint"), lambda a, n: a + n)
-    held = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n)
-    tokens, size = (x or 0 for x in blocks.agg(F.sum(used), F.sum(held)).first())
-    parts = 8 + size // RANGE_TOKENS
-    answers = store_only(_answered(_counted(blocks, parts), weights=False), "lm-counts")
-    words = answers.where("size = 1").agg(F.sum("distinct")).first()[0] or 0
-    passed = store_only(_passed(blocks, answers, 2 * tokens + words + 1, parts), "lm-passed")
+    with passing_folder(docs.sparkSession, "lm-counts") as folder:
+        blocks = store(_coded(docs, trained), "blocks", folder)
+        used = F.aggregate(F.zip_with("lengths", "trained", lambda n, t: F.when(t, n).otherwise(0)), F.lit(0).cast("bigint"), lambda a, n: a + n)
+        held = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n)
+        tokens, size = (x or 0 for x in blocks.agg(F.sum(used), F.sum(held)).first())
+        parts = 8 + size // RANGE_TOKENS
+        # Runs of three words take as much room as all others, so they follow once the rows shuffled for those are freed.
+        shorter = store_only(_answered(_counted(blocks, parts, range(1, 3)), weights=False), "shorter", folder)
+        longest = store_only(_answered(_counted(blocks, parts, range(3, 4)), weights=False), "longest", folder)
+        words = shorter.where("size = 1").agg(F.sum("distinct")).first()[0] or 0
+        passed = store_only(_passed(blocks, shorter.union(longest), 2 * tokens + words + 1, parts), "lm-passed")
     pieces = passed.select("block", F.explode("pieces").alias("x")).select("block", "x.*")
     scored = _scored(passed, _answered(pieces, weights=True))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

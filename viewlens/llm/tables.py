@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,21 +18,32 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def store(df: DataFrame, job: str) -> DataFrame:
-    """Writes ``df`` to a new folder under the shared checkpoint folder and returns a scan of it.
+@contextmanager
+def passing_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new shared folder for tables that only the steps inside the ``with`` block read; it is removed after them."""
+    folder = run_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def store(df: DataFrame, job: str, folder: str | None = None) -> DataFrame:
+    """Writes ``df`` to a new folder under the shared checkpoint folder, or to ``folder``/``job``, and returns a scan of it.
 
     Later steps start from the stored rows, so the loss of an executor costs a scan and not all earlier work.
     """
-    return write_table(df, run_folder(df.sparkSession, job))
+    return write_table(df, f"{folder}/{job}" if folder else run_folder(df.sparkSession, job))
 
 
-def store_only(df: DataFrame, job: str) -> DataFrame:
+def store_only(df: DataFrame, job: str, folder: str | None = None) -> DataFrame:
     """Stores ``df`` and frees the rows shuffled for it, which are larger than all that later steps read."""
     conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = conf.get(name, "false")
     conf.set(name, "true")
     try:
-        return store(df, job)
+        return store(df, job, folder)
     finally:
         conf.set(name, before)
 

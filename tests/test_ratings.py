@@ -15,7 +15,11 @@ from viewlens.plans import ratings as jobs
 from viewlens.plans import reference_sql
 from viewlens.sources import load
 
-QUERIES = {"broadcast_audience": jobs.broadcast_audience, "station_viewing_time": jobs.station_viewing_time}
+QUERIES = {
+    "broadcast_audience": jobs.broadcast_audience,
+    "station_viewing_time": jobs.station_viewing_time,
+    "audience_flow": jobs.audience_flow,
+}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
@@ -72,6 +76,20 @@ def test_time_on_stations(spark):
     assert min(night) == at(5, 23, 45) and max(night) == at(6, 3, 45) and sum(v[0] for v in night.values()) == 4 * 3600
 
 
+def test_switches_between_stations(spark):
+    viewing = _viewing(spark, [
+        # Made-up events, out of order and with a repeat: 7 to 8, then 8 to 7 exactly four hours later, then 7 again.
+        ("d1", 20260105, 230000, "8", "A"), ("d1", 20260105, 225900, "7", "A"), ("d1", 20260105, 225900, "7", "A"),
+        ("d1", 20260106, 30000, "7", "A"), ("d1", 20260106, 30100, "7", "A"), ("d1", 20260106, 30200, "8", "A"),
+        # A second too late, an event without a station between two others, and two stations in the same second.
+        ("d2", 20260105, 90000, "7", "A"), ("d2", 20260105, 130001, "8", "A"), ("d2", 20260105, 130002, None, "A"),
+        ("d2", 20260105, 130003, "7", "A"), ("d2", 20260105, 130004, "8", "A"), ("d2", 20260105, 130004, "9", "A"),
+    ])
+    found = {(r.from_station, r.to_station): (r.switches, r.devices, round(r.share, 6)) for r in ratings.audience_flow(viewing).collect()}
+    assert found == {("7", "8"): (2, 1, 66.666667), ("8", "7"): (1, 1, 100.0), ("7", "9"): (1, 1, 33.333333)}
+    assert ratings.audience_flow(viewing.limit(0)).collect() == []
+
+
 def _days(spark, folder):
     rows = load(spark, folder, "viewing").where("station_num IS NOT NULL AND device_id IS NOT NULL")
     day = F.try_to_date(F.col("event_date").cast("string"), "yyyyMMdd")

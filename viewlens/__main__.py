@@ -20,8 +20,10 @@ JOBS = {
     "audience_report": audience.audience_report,
     "title_set_reach": audience.title_set_reach,
     "programs_watched_together": audience.programs_watched_together,
+    "recommend_stations": audience.recommend_stations,
     "broadcast_audience": ratings.broadcast_audience,
     "station_viewing_time": ratings.station_viewing_time,
+    "audience_flow": ratings.audience_flow,
     "rolling_station_devices": ratings.rolling_station_devices,
     "station_overlap": ratings.station_overlap,
     "top_genres": audience.top_genres,

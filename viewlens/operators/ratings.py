@@ -1,4 +1,4 @@
-"""Ratings: who was tuned in while a broadcast was on air, and how long each station is watched."""
+"""Ratings: who was tuned in while a broadcast was on air, how long each station is watched, and where viewers go next."""
 
 from __future__ import annotations
 
@@ -73,18 +73,24 @@ def broadcast_audience(viewing: DataFrame, devices: DataFrame, households: DataF
     )
 
 
-def stays(viewing: DataFrame, longest: int = 4 * HOUR) -> DataFrame:
-    """(device_id, station_num, start, end): each event's stay on its station, in seconds since 1970.
+def device_events(viewing: DataFrame) -> DataFrame:
+    """(device_id, start, station_num): at most one event for each device and second, the one with the highest station.
 
-    A stay ends with the device's next later event, ``longest`` seconds after its own at the latest. Of a device's
-    events in one second, only the one with the highest station counts.
+    ``start`` is in seconds since 1970. Repeats collapse before the rows of a device come together.
     """
     at = seconds(event_instant("event_date", "event_time"))
     events = viewing.select("device_id", "station_num", at.alias("start")).where(
         F.col("device_id").isNotNull() & F.col("start").isNotNull()
     )
-    # Repeats and events of one second collapse before the rows of a device come together.
-    events = events.groupBy("device_id", "start").agg(F.max("station_num").alias("station_num"))
+    return events.groupBy("device_id", "start").agg(F.max("station_num").alias("station_num"))
+
+
+def stays(viewing: DataFrame, longest: int = 4 * HOUR) -> DataFrame:
+    """(device_id, start, station_num, end): each event's stay on its station.
+
+    A stay ends with the device's next later event, ``longest`` seconds after its own at the latest.
+    """
+    events = device_events(viewing)
     later = F.lead("start").over(Window.partitionBy("device_id").orderBy("start"))
     return events.withColumn("end", F.least(later, F.col("start") + longest)).where(F.col("station_num").isNotNull())
 
@@ -106,3 +112,25 @@ def station_viewing_time(viewing: DataFrame) -> DataFrame:
         "devices",
         share_percent(F.col("seconds"), F.sum("seconds").over(Window.partitionBy("quarter"))).alias("share"),
     )
+
+
+def audience_flow(viewing: DataFrame, longest: int = 4 * HOUR) -> DataFrame:
+    """(from_station, to_station, switches, devices, share): where devices go when they leave a station.
+
+    A switch is an event whose device's next one is on another station, at most ``longest`` seconds later. An event
+    without a station is no switch, and separates the ones around it.
+    """
+    device = Window.partitionBy("device_id").orderBy("start")
+    moves = device_events(viewing).select(
+        "device_id",
+        F.col("station_num").alias("from_station"),
+        F.lead("station_num").over(device).alias("to_station"),
+        (F.lead("start").over(device) - F.col("start")).alias("gap"),
+    )
+    moves = moves.where((F.col("gap") <= longest) & (F.col("from_station") != F.col("to_station")))
+    by_device = moves.groupBy("from_station", "to_station", "device_id").agg(F.count(F.lit(1)).alias("switches"))
+    flows = by_device.groupBy("from_station", "to_station").agg(
+        F.sum("switches").alias("switches"), F.count(F.lit(1)).alias("devices")
+    )
+    away = F.sum("switches").over(Window.partitionBy("from_station"))
+    return flows.withColumn("share", share_percent(F.col("switches"), away))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.operators import audience, campaigns
+from viewlens.operators import audience, campaigns, recommendations
 from viewlens.session import checkpoint_root, run_folder
 from viewlens.sources import load, write_table
 
@@ -127,3 +127,8 @@ def programs_watched_together(spark: SparkSession, folder: str) -> DataFrame:
     """Sets of programs that many of the same households watched."""
     checkpoint_root(spark)
     return campaigns.programs_watched_together(load(spark, folder, "viewing"), load(spark, folder, "devices"))
+
+
+def recommend_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven stations for every household that it has never watched, but households with similar viewing do."""
+    return recommendations.recommend_stations(load(spark, folder, "station_views"), run_folder(spark, "recommend_stations"))

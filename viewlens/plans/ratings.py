@@ -1,4 +1,4 @@
-"""Ratings jobs: the audience of single broadcasts, viewing time, and distinct devices over days and stations."""
+"""Ratings jobs: audiences of single broadcasts, viewing time, switches, and distinct devices over days and stations."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ def station_viewing_time(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.station_viewing_time(load(spark, folder, "viewing"))
 
 
+def audience_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, and on how many devices, viewers switch from each station to each other one."""
+    return ratings.audience_flow(load(spark, folder, "viewing"))
+
+
 def rolling_station_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct devices of each station in the 1, 7 and 28 days up to each day, from stored daily summaries."""
     path = run_folder(spark, "station_days")

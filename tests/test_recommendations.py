@@ -8,6 +8,7 @@ from tests.comparison import assert_same
 from viewlens import schemas
 from viewlens.operators import recommendations
 from viewlens.plans import audience, reference_sql
+from viewlens.sources import load
 
 
 def test_matches_reference(spark, small_dir, odd_dir):
@@ -16,12 +17,14 @@ def test_matches_reference(spark, small_dir, odd_dir):
     assert_same(audience.recommend_stations(spark, odd_dir), sql, odd_dir)
 
 
-def test_matches_reference_without_broadcasts(spark, small_dir):
+def test_matches_reference_without_broadcasts(spark, small_dir, tmp_path):
     name = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(name)
     spark.conf.set(name, "-1")
     try:
-        assert_same(audience.recommend_stations(spark, small_dir), reference_sql("recommend_stations"), small_dir)
+        views = load(spark, small_dir, "station_views")
+        found = recommendations.recommend_stations(views, str(tmp_path), broadcast_rows=0)
+        assert_same(found, reference_sql("recommend_stations"), small_dir)
     finally:
         spark.conf.set(name, before)
 

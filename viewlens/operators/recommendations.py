@@ -29,15 +29,21 @@ def station_likeness(watched: DataFrame) -> DataFrame:
     return both.join(own, "station_num").join(others, "other").select("station_num", "other", likeness.alias("likeness"))
 
 
-def recommend_stations(station_views: DataFrame, out: str, n: int = 7) -> DataFrame:
+def recommend_stations(station_views: DataFrame, out: str, n: int = 7, broadcast_rows: int = 2_000_000) -> DataFrame:
     """(household_id, rank, station_num, score): up to ``n`` unwatched stations most like those that a household watched.
 
-    The likeness of all stations is written under ``out`` first, so that Spark knows its size when it plans the join. As
-    long as it is small enough to broadcast, all rows of a household stay in the partition that its stations are in.
+    The likeness of all stations is written under ``out`` first. Up to ``broadcast_rows`` pairs of stations (about 1,400
+    stations) are broadcast, so that all scores of a household are added up where its stations are, without a shuffle;
+    more are shuffled by station.
     """
     watched = watched_stations(station_views)
     likeness = write_table(station_likeness(watched), f"{out}/likeness")
-    scores = watched.repartition("household_id").join(likeness, "station_num").groupBy("household_id", "other").agg(
+    if likeness.count() <= broadcast_rows:
+        likeness = F.broadcast(likeness)
+    # The join makes a row for each pair of a household's station and any other, so partitions that look small must not be
+    # merged before it: a given number keeps them apart.
+    parts = int(watched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scores = watched.repartition(parts, "household_id").join(likeness, "station_num").groupBy("household_id", "other").agg(
         F.round(F.sum("likeness"), 9).alias("score"), F.bool_or(F.col("station_num") == F.col("other")).alias("known")
     )
     unwatched = scores.where(~F.col("known") & (F.col("score") > 0)).withColumnRenamed("other", "station_num")

@@ -93,5 +93,17 @@ def test_passages_with_replaced_words_at_every_offset(spark):
     assert {r.doc_id for r in decontaminate.leaks(docs, tests).collect()} == {i for i, _ in rows}
 
 
+def test_short_items_occur_whole(spark):
+    items = ["one two three four five six seven", "red green blue black white", "a few common words", "ten " * 9 + "end"]
+    texts = [
+        "Before: one, two, three FOUR five six seven.", "one two three four other six seven", "red green blue black white",
+        "red green blue black", "so a few common words here", "x " + "ten " * 12 + "end", "ten " * 9, None, "",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.score, r.first_word) for r in decontaminate.leaks(docs, tests).collect()}
+    assert found == {(0, 0, 7, 1), (2, 1, 5, 0), (5, 3, 10, 4)}
+
+
 def test_no_rows(spark):
     assert line_dedup.without_repeats(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []

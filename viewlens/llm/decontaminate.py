@@ -4,11 +4,13 @@ Spaced seeds are hashes of a window of words that leave some positions out, so a
 the window. Test items and documents give a seed for every window and mask, so where a passage starts in a document
 makes no difference. Around each hit the words of document and item are
 compared place by place: an equal word scores 1, a replaced one -2, and the best stretch must reach ``least_score``.
+Items shorter than a window have one seed of all their words, and must occur whole.
 
 Words are letters and digits in lower case, so punctuation and capitals do not matter. All is done with DataFrame
 expressions; only documents with a hit are read a second time.
 
-Defined results: NULL and empty texts have no passages; items of fewer words than a seed are not searched for; rows
+Defined results: NULL and empty texts have no passages; items of fewer than five words are not searched for, since clean
+texts hold such phrases too; rows
 that repeat a doc_id are judged together; rows without doc_id are compared as well, as one document without name;
 an empty table on either side gives an empty result; other columns are not read.
 """
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from viewlens.llm.tables import broadcast_if_small, read, store
 
 MASKS = ("1110110101", "1101011011", "1011101101")
+LEAST_WORDS = 5
 
 
 def _words(text: Column) -> Column:
@@ -43,6 +46,19 @@ def _seeds(rows: DataFrame, name: str) -> DataFrame:
     return windows.select(name, "w.start", F.explode("w.seeds").alias("seed"))
 
 
+def _whole_seeds(items: DataFrame) -> DataFrame:
+    """One seed of all words for each item that is shorter than a window."""
+    short = items.where(F.size("words").between(LEAST_WORDS, len(MASKS[0]) - 1))
+    return short.select("item_id", F.lit(0).alias("start"), F.xxhash64("words").alias("seed"))
+
+
+def _stretch_seeds(rows: DataFrame, name: str, length: int) -> DataFrame:
+    """A seed for every stretch of ``length`` words."""
+    starts = F.sequence(F.lit(0), F.size("words") - length, F.lit(1))
+    stretch = lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice("words", i + 1, length)).alias("seed"))
+    return rows.where(F.size("words") >= length).select(name, F.explode(F.transform(starts, stretch)).alias("w")).select(name, "w.*")
+
+
 def _best_stretch(equal: Column) -> Column:
     """The highest sum of a stretch in which True counts 1 and False -2."""
     step = lambda a, x: F.greatest(a["now"] + F.when(x, 1).otherwise(-2), F.lit(0))
@@ -58,9 +74,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_score: int = 10) -> DataF
     """Documents (``doc_id``) and the test items (``item_id``) that they hold a passage of, with its ``score``, the
     number of ``equal_words`` and the document's word at which the item would start (``first_word``)."""
     items = store(benchmark.select("item_id", _words(F.col("text")).alias("words")), "leak-items")
-    seeds = store(_seeds(items, "item_id").distinct(), "leak-seeds").withColumnRenamed("start", "item_start")
+    seeds = _seeds(items, "item_id").union(_whole_seeds(items))
+    seeds = store(seeds.distinct(), "leak-seeds").withColumnRenamed("start", "item_start")
     texts = docs.select("doc_id", "text")
-    found = _seeds(texts.select("doc_id", _words(F.col("text")).alias("words")), "doc_id")
+    words = texts.select("doc_id", _words(F.col("text")).alias("words"))
+    found = _seeds(words, "doc_id")
+    # At most five lengths are below that of a window.
+    for row in items.select(F.size("words").alias("n")).where(F.col("n").between(LEAST_WORDS, len(MASKS[0]) - 1)).distinct().collect():
+        found = found.union(_stretch_seeds(words, "doc_id", row.n))
     hits = found.join(broadcast_if_small(seeds), "seed")
     hits = hits.select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("first_word")).distinct()
     hits = store(hits, "leak-hits").join(items.withColumnRenamed("words", "item_words"), "item_id")
@@ -72,12 +93,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_score: int = 10) -> DataF
         "item_words", lambda w, i: F.coalesce(F.get("words", F.col("first_word") + i) == w, F.lit(False))
     )
     scored = pairs.select("doc_id", "item_id", "first_word", equal.alias("equal"))
+    needed = F.least(F.lit(least_score), F.size("equal"))
     scored = scored.select(
-        "doc_id", "item_id", "first_word", _best_stretch(F.col("equal")).alias("score"),
+        "doc_id", "item_id", "first_word", needed.alias("needed"), _best_stretch(F.col("equal")).alias("score"),
         F.size(F.filter("equal", lambda x: x)).alias("equal_words"),
     )
     best = F.max(F.struct("score", "equal_words", "first_word")).alias("best")
-    return scored.where(F.col("score") >= least_score).groupBy("doc_id", "item_id").agg(best).select(
+    return scored.where(F.col("score") >= F.col("needed")).groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.*"
     )
 

@@ -178,3 +178,18 @@ def test_live_segment_job_resumes_after_a_stop(spark, small_dir, tmp_path):
         map(tuple, expected), key=str
     )
     assert {p.name for p in (tmp_path / "out" / "lift").iterdir()} >= {"batch_id=0", "batch_id=1"}
+
+
+def test_small_states_have_few_parts_whatever_the_session_uses(spark, small_dir, tmp_path):
+    topic = archive_topic(load(spark, small_dir, "view_stream"), str(tmp_path / "topic"))
+    segments = spark.createDataFrame([(1, 0)], "household_id bigint, cluster int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        matched = C.attach_segments(parse_view_events(replay_topic(spark, topic)), segments)
+        query = jobs.start_station_lift(matched, str(tmp_path / "out"), str(tmp_path / "checkpoint"), available_now=True)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "37"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [s["numShufflePartitions"] for s in query.lastProgress["stateOperators"]] == [jobs.SMALL_STATE_PARTS]

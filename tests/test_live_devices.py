@@ -78,3 +78,11 @@ def test_gaps_within_and_between_stretches(spark):
     got = sorted(map(tuple, lost_offsets(spark.createDataFrame(rows, schemas.VIEW_STREAM), stretch=10).collect()))
     want = [(0, 3, 4), (0, 6, 8), (0, 12, 18), (0, 21, 44), (2, 4, 29)]
     assert got == [(p, a, b, b - a + 1, at(a - 1), at(b + 1)) for p, a, b in want]
+
+
+def test_only_devices_that_are_tuned_in_are_kept(spark):
+    hour = 3600
+    rows = [("a", 0, 7), ("a", 5 * hour, 8), ("b", hour, 7), ("c", hour + 1, 7), ("c", hour + 1, 9), ("d", 5 * hour, -1)]
+    kept = tuned.latest_events(spark.createDataFrame(rows, "device_id string, since bigint, station int"))
+    assert sorted(map(tuple, kept.collect())) == [("a", 5 * hour, 8), ("c", hour + 1, 9), ("d", 5 * hour, -1)]
+    assert {r.station_num: r.devices for r in tuned.tuned_now(kept).collect()} == {8: 1, 9: 1, None: 1}

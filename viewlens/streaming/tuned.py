@@ -1,19 +1,17 @@
 """The devices that are tuned to each station now, kept from the viewing topic.
 
-Each device's latest event is state of its own, kept by Spark until it is too old to count. When a device moves on, one
-device leaves its old station and one enters the new one. These changes are added to a small table of devices by station
-and second, which each micro-batch writes anew from the one before it, so a repeated batch changes nothing.
+The latest event of each device that is still tuned in lies in a table, which each micro-batch writes anew from the one
+before it and its own events, so a repeated batch changes nothing. A device that moves on has its row replaced, and leaves the
+table when its time runs out, so the table holds the devices of the last four hours, however long the topic is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from viewlens.functions.schedule import event_instant
 from viewlens.operators.ratings import seconds
@@ -26,64 +24,42 @@ LONGEST_STAY = 4 * 3600
 NO_STATION = -1
 
 
-def tuning_events(records: DataFrame) -> DataFrame:
-    """(device_id, since, station, seen_at) of records with a device and a real event time not after their own."""
+def tuning_events(parsed: DataFrame) -> DataFrame:
+    """(device_id, since, station) of parsed messages with a device and a real event time not after their ``timestamp``."""
     since = seconds(event_instant("event_date", "event_time"))
-    events = parse_view_events(records, "timestamp").select(
-        "device_id", since.alias("since"), F.coalesce("station_num", F.lit(NO_STATION)).alias("station"), "timestamp"
-    )
-    events = events.withColumn("seen_at", F.timestamp_seconds("since"))
-    return events.where(F.col("device_id").isNotNull() & (F.col("seen_at") <= F.col("timestamp"))).drop("timestamp")
-
-
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a device's new events change: one device less at its old station and second, one more at the new ones."""
-    before = state.getOption
-    if state.hasTimedOut:
-        state.remove()
-        return
-    latest = max(max(zip(b["since"].tolist(), b["station"].tolist(), strict=True)) for b in batches)
-    if before is None or latest > before:
-        moves = [(*latest, 1)] if before is None else [(*before, -1), (*latest, 1)]
-        yield pd.DataFrame(moves, columns=["since", "station", "devices"])
-    else:
-        latest = before
-    if latest[0] * 1000 > state.getCurrentWatermarkMs():
-        state.update(latest)
-        state.setTimeoutTimestamp(latest[0] * 1000)
-    elif before is not None:
-        state.remove()
-
-
-def tuning_changes(events: DataFrame) -> DataFrame:
-    """(since, station, devices) to add to the devices tuned in. Events older than a stay can last are passed over."""
-    return (
-        events.withWatermark("seen_at", f"{LONGEST_STAY} seconds")
-        .groupBy("device_id")
-        .applyInPandasWithState(
-            _changes, "since bigint, station int, devices bigint", "since bigint, station int", "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    real = F.col("device_id").isNotNull() & (F.timestamp_seconds(since) <= F.col("timestamp"))
+    return parsed.where(real).select(
+        "device_id", since.alias("since"), F.coalesce("station_num", F.lit(NO_STATION)).alias("station")
     )
 
 
+def latest_events(events: DataFrame) -> DataFrame:
+    """Each device's latest event, unless it is ``LONGEST_STAY`` older than the latest of all."""
+    now = events.agg(F.max("since")).scalar()
+    recent = events.where(F.col("since") > now - LONGEST_STAY)
+    latest = recent.groupBy("device_id").agg(F.max(F.struct("since", "station")).alias("latest"))
+    return latest.select("device_id", "latest.since", "latest.station")
+
+
 def start_tuned_devices(records: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Writes the devices by station and second of their latest event to ``out`` after every micro-batch of the topic."""
+    """Writes the latest event of every device that is tuned in to ``out`` after every micro-batch of the topic."""
     written = []
 
-    def handle(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        if batch_id >= 0:
-            changes = changes.unionByName(spark.read.parquet(f"{out}/batch_id={batch_id - 1}"))
-        tuned = changes.groupBy("since", "station").agg(F.sum("devices").alias("devices")).where("devices > 0")
-        write_batch(tuned.where(F.col("since") > tuned.agg(F.max("since")).scalar() - LONGEST_STAY), out, batch_id)
+    def handle(parsed: DataFrame, batch_id: int) -> None:
+        spark = parsed.sparkSession
+        parsed.persist()  # so that a field's text is not read anew wherever an event's time is computed from it
+        try:
+            known = [spark.read.parquet(f"{out}/batch_id={batch_id - 1}")] if batch_id >= 0 else []
+            write_batch(latest_events(reduce(DataFrame.unionByName, known, tuning_events(parsed))), out, batch_id)
+        finally:
+            parsed.unpersist()
         written.append(f"{out}/batch_id={batch_id}")
         drop_older(spark, written)
 
-    return for_each_batch(tuning_changes(tuning_events(records)), handle, checkpoint, output_mode="update", **trigger)
+    return for_each_batch(parse_view_events(records, "timestamp"), handle, checkpoint, **trigger)
 
 
 def tuned_now(snapshot: DataFrame) -> DataFrame:
     """(station_num, devices) from the newest snapshot; a missing station is one of its own."""
-    counts = snapshot.groupBy("station").agg(F.sum("devices").alias("devices"))
+    counts = snapshot.groupBy("station").agg(F.count(F.lit(1)).alias("devices"))
     return counts.select(F.nullif("station", F.lit(NO_STATION)).alias("station_num"), "devices")

@@ -132,3 +132,17 @@ def test_overlap_of_all_stations(spark, small_dir):
         count = len(sets[a] | sets[b])
         assert abs(either - count) <= (0.05 * count if count >= 100 else 0)
         assert abs(both - len(sets[a] & sets[b])) <= (0.05 * count if count >= 100 else 0)
+
+
+def test_a_station_seen_again_within_a_quarter_counts_its_device_once(spark):
+    # Made-up views: back to station 1 in the same quarter, and again in the next one.
+    viewing = _viewing(spark, [
+        ("d1", 20260105, 80000, "1", "A"), ("d1", 20260105, 80200, "2", "A"), ("d1", 20260105, 80400, "1", "A"),
+        ("d1", 20260105, 81600, "2", "A"), ("d1", 20260105, 81700, "1", "A"), ("d1", 20260105, 82900, None, "A"),
+    ])
+    found = ratings.station_viewing_time(viewing)
+    rows = {(r.station_num, r.quarter_start.minute): (r.seconds, r.devices) for r in found.collect()}
+    assert rows == {("1", 0): (780, 1), ("2", 0): (120, 1), ("1", 15): (780, 1), ("2", 15): (60, 1)}
+    # No aggregate keeps a row for each device and quarter.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "quarter" in line and "device_id" in line]

@@ -99,11 +99,14 @@ def station_viewing_time(viewing: DataFrame) -> DataFrame:
     """(station_num, quarter_start, seconds, devices, share): time spent on each station in each quarter of an hour."""
     quarter = lambda at: F.floor(at / QUARTER) * QUARTER
     step = F.lit(QUARTER).cast("bigint")
-    cut = stays(viewing).withColumn("quarter", F.explode(F.sequence(quarter(F.col("start")), quarter(F.col("end") - 1), step)))
+    # A device's stays come in order and don't overlap. So it is counted at a station in every quarter that a stay touches, but
+    # for the first one if its stay there before has touched that too. No row for each device and quarter has to be kept.
+    before = F.lag("end").over(Window.partitionBy("device_id", "station_num").orderBy("start"))
+    cut = stays(viewing).withColumn("counted", F.coalesce(quarter(before - 1), F.lit(-1).cast("bigint")))
+    cut = cut.withColumn("quarter", F.explode(F.sequence(quarter(F.col("start")), quarter(F.col("end") - 1), step)))
     spent = F.least("end", F.col("quarter") + QUARTER) - F.greatest("start", "quarter")
-    by_device = cut.groupBy("station_num", "quarter", "device_id").agg(F.sum(spent).alias("seconds"))
-    by_station = by_device.groupBy("station_num", "quarter").agg(
-        F.sum("seconds").alias("seconds"), F.count(F.lit(1)).alias("devices")
+    by_station = cut.groupBy("station_num", "quarter").agg(
+        F.sum(spent).alias("seconds"), F.count_if(F.col("quarter") != F.col("counted")).alias("devices")
     )
     return by_station.select(
         "station_num",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 from tests.comparison import assert_same
 from viewlens import schemas
@@ -43,3 +44,12 @@ def test_likeness_ties_and_rest(spark, tmp_path):
     first = recommendations.recommend_stations(views, str(tmp_path / "one"), n=1).collect()
     assert sorted((r.household_id, r.station_num) for r in first) == [(2, 20), (3, 10)]
     assert recommendations.recommend_stations(views.limit(0), str(tmp_path / "none")).collect() == []
+
+
+def test_scores_make_no_row_for_each_pair_of_stations(spark, tmp_path):
+    rng = random.Random(5)
+    views = _views(spark, [(home, rng.randrange(30)) for home in range(200) for _ in range(rng.randrange(1, 12))])
+    found = recommendations.recommend_stations(views, str(tmp_path / "matrix"))
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    joined = recommendations.recommend_stations(views, str(tmp_path / "joined"), broadcast_rows=0)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, joined.collect())) != []

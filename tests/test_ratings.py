@@ -146,3 +146,8 @@ def test_a_station_seen_again_within_a_quarter_counts_its_device_once(spark):
     # No aggregate keeps a row for each device and quarter.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Aggregate" in line and "quarter" in line and "device_id" in line]
+
+
+def test_pairs_of_stations_are_work_for_all_partitions(spark, small_dir):
+    pairs = sketches.station_overlap(load(spark, small_dir, "viewing"))
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1

@@ -62,7 +62,9 @@ def station_overlap(viewing: DataFrame) -> DataFrame:
     rows = viewing.select("station_num", "device_id").where(F.col("station_num").isNotNull())
     sketches = rows.groupBy("station_num").agg(device_sketch().alias("sketch"))
     a, b = (sketches.select(F.col("station_num").alias(f"station_{x}"), F.col("sketch").alias(x)) for x in "ab")
-    pairs = a.join(b, F.col("station_a") < F.col("station_b"))
+    # Sketches are few and small, but their pairs are work for all cores: a given number keeps the partitions apart.
+    parts = int(viewing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = a.repartition(parts).join(F.broadcast(b), F.col("station_a") < F.col("station_b"))
     count = lambda sketch: F.theta_sketch_estimate(sketch).cast("bigint")
     return pairs.select(
         "station_a",

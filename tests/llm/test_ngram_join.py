@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -55,3 +56,14 @@ def test_repeated_missing_and_no_rows(spark):
     rows = {(r.doc_id, r.component_id) for r in ngram_join.similar_documents(docs).collect()}
     assert rows == {(1, 1), (None, None), (3, 1)}
     assert ngram_join.similar_documents(docs.where("false")).collect() == []
+
+
+def test_common_passages_do_not_bring_documents_together(spark):
+    rng = random.Random(4)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    passages = [words(40) for _ in range(10)]
+    texts = [" ".join([words(140), *rng.sample(passages, 4)]) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id bigint, text string")
+    families = {r.node: r.family for r in ngram_join._families(docs, 5, 80).collect()}
+    assert families[0] == families[200] == 0
+    assert max(Counter(families.values()).values()) < 100

@@ -4,6 +4,8 @@ Documents are first brought together so that no similar pair is torn apart. A pa
 most d n-grams, d following from its sizes. Each set is dealt by hash into d + q parts, so such a pair has at least
 q parts in common. Documents with fewer repeated parts than that have no partner and drop out; the rest are grouped
 by the parts they share. Sets are compared within sizes that allow a similar pair, so each is dealt for two sizes.
+This is done twice. A small q takes few parts, but lets documents stay that share only common passages, and these hang
+together in groups that grow with the corpus. Those that stay are dealt again with a large q, which leaves them out.
 
 Within a group, a T-occurrence search finds the partners of each document: its short inverted lists are merged, and
 only documents that occur in them often enough are probed in the long ones (DivideSkip). Documents that are already
@@ -30,10 +32,11 @@ from pyspark.sql import functions as F
 from viewlens.llm.bpe import take_runs, text_slices
 from viewlens.llm.components import components
 from viewlens.llm.hashing import mix, shingle_sets
-from viewlens.llm.tables import broadcast_if_small, read, store
+from viewlens.llm.tables import broadcast_if_small, read, store, store_only
 
 HASH_SLICE = 3 << 19
 BLOCK = 3000
+COARSE, FINE = 16, 1
 
 
 @lru_cache(maxsize=4)
@@ -45,8 +48,11 @@ def size_classes(percent: int) -> list[int]:
     return bounds
 
 
-def part_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
-    """For the two size classes in which the set can meet partners: its parts' keys, and how many must be shared."""
+def part_keys(hashes: np.ndarray, percent: int, coarse: int = COARSE) -> Iterator[tuple[np.ndarray, int]]:
+    """For the two size classes in which the set can meet partners: its parts' keys, and how many must be shared.
+
+    That number is one ``coarse``-th of the n-grams by which similar sets can differ.
+    """
     if not len(hashes):
         return
     bounds = size_classes(percent)
@@ -54,7 +60,7 @@ def part_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, in
     for level in (own, own + 1):
         largest = bounds[level + 1] - 1
         apart = (100 - percent) * (200 * largest // (100 + percent)) // 100
-        common = 1 + apart // 16
+        common = 1 + apart // coarse
         places = (hashes % np.uint64(apart + common)).astype(np.int64)
         sums = np.zeros(apart + common, np.uint64)
         np.add.at(sums, places, mix(hashes ^ np.uint64(level + 1)))
@@ -67,7 +73,7 @@ def part_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, in
         yield keys, max(1, needed)
 
 
-def _posted(docs: DataFrame, length: int, percent: int) -> DataFrame:
+def _posted(docs: DataFrame, length: int, percent: int, coarse: int) -> DataFrame:
     """Each document's keys: ``key``, ``doc``, ``slot`` (which of its two size classes) and ``needed``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +81,7 @@ def _posted(docs: DataFrame, length: int, percent: int) -> DataFrame:
             for first, _, data, offsets in text_slices(batch.column(1), HASH_SLICE):
                 keys, docs, slots, needs, sizes = [], [], [], [], []
                 for i, hashes in enumerate(shingle_sets(data, offsets, length), first):
-                    for slot, (found, needed) in enumerate(part_keys(hashes, percent)):
+                    for slot, (found, needed) in enumerate(part_keys(hashes, percent, coarse)):
                         keys.append(found)
                         sizes.append(len(found))
                         docs.append(batch.column(0)[i].as_py())
@@ -92,14 +98,28 @@ def _posted(docs: DataFrame, length: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "key bigint, doc bigint, slot tinyint, needed int")
 
 
-def _families(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Documents that may have partners, as ``node``, with the ``family`` that holds all of these."""
+def _repeated(docs: DataFrame, length: int, percent: int, coarse: int) -> DataFrame:
+    """The keys that other documents have too: ``key``, ``doc``, ``slot``, ``needed``, how many have it (``n``), and the
+    smallest of them (``near``)."""
     shared = Window.partitionBy("key")
-    rows = _posted(docs, length, percent).withColumns({"n": F.count("*").over(shared), "near": F.min("doc").over(shared)})
-    rows = rows.where("n > 1").groupBy("doc", "slot").agg(
-        F.count("*").alias("n"), F.max("needed").alias("needed"), F.collect_set("near").alias("near")
-    )
-    edges = store(rows.where("n >= needed").select("doc", F.explode("near").alias("near")).distinct(), "ngram-families")
+    rows = _posted(docs, length, percent, coarse)
+    return rows.withColumns({"n": F.count("*").over(shared), "near": F.min("doc").over(shared)}).where("n > 1")
+
+
+def _families(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """Documents that may have partners, as ``node``, with the ``family`` that holds all of these.
+
+    If two documents share q keys, the rarest of these is among the first of either one's keys, by rising frequency, when
+    the last q - 1 are left out. So only the first ones link, and passages that very many documents share seldom do.
+    """
+    needed = F.min("needed").alias("needed")
+    left = _repeated(docs, length, percent, COARSE).groupBy("doc", "slot").agg(F.count("*").alias("n"), needed)
+    left = store_only(left.where("n >= needed").select(F.col("doc").alias("doc_id")).distinct(), "ngram-left")
+    rows = _repeated(docs.join(broadcast_if_small(left), "doc_id", "left_semi"), length, percent, FINE)
+    rows = rows.groupBy("doc", "slot").agg(F.sort_array(F.collect_list(F.struct("n", "key", "near"))).alias("keys"), needed)
+    first = F.slice("keys", F.lit(1), F.size("keys") - F.col("needed") + 1)["near"]
+    edges = rows.where("size(keys) >= needed").select("doc", F.explode(F.array_distinct(first)).alias("near")).distinct()
+    edges = store_only(edges, "ngram-families")
     found = components(edges.select(F.col("doc").alias("u"), F.col("near").alias("v")))
     nodes = edges.select(F.col("doc").alias("node")).distinct().join(found, "node", "left")
     return nodes.select("node", F.coalesce("component", "node").alias("family"))

@@ -194,3 +194,13 @@ def test_identical_profiles_have_no_separation(spark):
     rows = segments.choose_segment_count(features, range(2, 4)).collect()
     assert [(r.silhouette, r.chosen) for r in rows] == [(0.0, True), (0.0, False)]
     assert segments.choose_segment_count(features.where("false")).collect() == []
+
+
+def test_several_fits_are_measured_together(spark):
+    rng = random.Random(8)
+    rows = [(i, [rng.random() + 5 * (i % 3), rng.random()]) for i in range(60)]
+    features = spark.createDataFrame(rows, "household_id int, features array<double>")
+    fits = [[[0.5, 0.5], [8.0, 0.5]], [[0.5, 0.5], [5.5, 0.5], [10.5, 0.5]], [[0.0, 0.0]]]
+    together = segments.separations(features, fits)
+    assert together == [pytest.approx(segments.separation(features, centres)) for centres in fits]
+    assert together[1][1] > together[0][1] > together[2][1] == 0

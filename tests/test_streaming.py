@@ -193,3 +193,10 @@ def test_small_states_have_few_parts_whatever_the_session_uses(spark, small_dir,
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert [s["numShufflePartitions"] for s in query.lastProgress["stateOperators"]] == [jobs.SMALL_STATE_PARTS]
+
+
+def test_archived_topic_has_no_small_rests(spark, tmp_path):
+    fields = "CAST(NULL AS BINARY) key, CAST(CAST(id AS STRING) AS BINARY) value, 'views' topic, 0 partition, id offset, now() timestamp, 0 timestampType"
+    folder = archive_topic(spark.range(60_000).selectExpr(*fields.split(", ")), str(tmp_path / "topic"), max_records=3000)
+    sizes = [r["count"] for r in spark.read.parquet(folder).groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) <= 3000 and len(sizes) <= 24

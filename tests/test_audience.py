@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.comparison import assert_same
+from viewlens.operators import markets, rules
+from viewlens.operators.audience import household_programs, household_sizes, household_views
 from viewlens.plans import audience, reference_sql
+from viewlens.sources import load
 
 QUERIES = {
     "top_genres": audience.top_genres,
@@ -47,3 +50,19 @@ def test_audience_report_agrees_with_the_single_rankings(spark, odd_dir):
         for r in query(spark, odd_dir).collect():
             expected[(name, r["rank"])] = (r[key], r[people], r["top_total"])
     assert report == expected
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_stored_household_views_replace_viewing(request, spark, folder):
+    folder = request.getfixturevalue(folder)
+    viewing, devices, households, airings = (load(spark, folder, x) for x in ("viewing", "devices", "households", "airings"))
+    views, unread = household_views(viewing, devices), viewing.limit(0)
+    sizes = household_sizes(households)
+    pairs = [
+        (household_programs(viewing, devices, sizes), household_programs(unread, devices, sizes, views)),
+        (rules.score_airings(airings, viewing, devices, households), rules.score_airings(airings, unread, devices, households, views=views)),
+        (markets.genre_popularity(viewing, devices, airings), markets.genre_popularity(unread, devices, airings, views=views)),
+    ]
+    for want, got in pairs:
+        assert got.schema.names == want.schema.names
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))

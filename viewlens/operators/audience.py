@@ -67,8 +67,31 @@ def device_links(devices: DataFrame) -> DataFrame:
     )
 
 
-def household_programs(viewing: DataFrame, devices: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Distinct (household_number, household_size, prog_code) for programs watched by a household in ``sizes``."""
+def household_views(viewing: DataFrame, devices: DataFrame) -> DataFrame:
+    """How many devices of each household watched each program: (household_id, prog_code, watching_devices).
+
+    A job with several reports stores this table once and hands it to them as ``views``, so that viewing is reduced and
+    shuffled a single time.
+    """
+    return (
+        viewed_programs(viewing)
+        .join(device_households(devices), "device_id", "inner")
+        .groupBy("household_id", "prog_code")
+        .agg(F.count(F.lit(1)).alias("watching_devices"))
+    )
+
+
+def household_programs(
+    viewing: DataFrame, devices: DataFrame, sizes: DataFrame, views: DataFrame | None = None
+) -> DataFrame:
+    """Distinct (household_number, household_size, prog_code) for programs watched by a household in ``sizes``.
+
+    ``views`` are the stored ``household_views`` of the same viewing and devices, which then are not read again.
+    """
+    if views is not None:
+        return views.join(sizes, F.col("household_id") == F.col("household_number"), "inner").select(
+            "household_number", "household_size", "prog_code"
+        )
     devs = device_links(devices).join(sizes, F.col("household_id") == F.col("household_number"), "inner")
     return (
         viewed_programs(viewing)

@@ -64,7 +64,11 @@ def market_wealth(devices: DataFrame, households: DataFrame, k: int = 10) -> Dat
 
 
 def genre_popularity(
-    viewing: DataFrame, devices: DataFrame, airings: DataFrame, markets: DataFrame | None = None
+    viewing: DataFrame,
+    devices: DataFrame,
+    airings: DataFrame,
+    markets: DataFrame | None = None,
+    views: DataFrame | None = None,
 ) -> DataFrame:
     """Per (dma, trimmed genre): how many (viewing pair, genre row, market row) combinations share device and program.
 
@@ -72,6 +76,7 @@ def genre_popularity(
     sum of products: genre rows are counted per (program, genre) and market rows per (device, market) first, and
     viewing pairs are folded to (program, market) before genres are attached, so no step materialises the
     combinations themselves. ``markets`` (a small table with a ``dma`` column) restricts the markets counted.
+    ``views`` are the stored ``household_views`` of the same viewing and devices, if there are any.
     """
     genre_rows = (
         airings.select("prog_code", "title", "genre")
@@ -83,18 +88,17 @@ def genre_popularity(
     home_markets = devices.select("household_id", "dma").where(_placed()).distinct()
     if markets is not None:
         home_markets = home_markets.join(F.broadcast(markets.select("dma")), "dma", "left_semi")
-    market_rows = (
-        device_households(devices)
-        .join(home_markets, "household_id", "inner")
-        .groupBy("device_id", "dma")
-        .agg(F.count(F.lit(1)).alias("market_rows"))
-    )
-    program_markets = (
-        viewed_programs(viewing)
-        .join(market_rows, "device_id", "inner")
-        .groupBy("prog_code", "dma")
-        .agg(F.sum("market_rows").alias("market_rows"))
-    )
+    if views is None:
+        market_rows = (
+            device_households(devices)
+            .join(home_markets, "household_id", "inner")
+            .groupBy("device_id", "dma")
+            .agg(F.count(F.lit(1)).alias("market_rows"))
+        )
+        watched = viewed_programs(viewing).join(market_rows, "device_id", "inner")
+    else:
+        watched = views.join(home_markets, "household_id", "inner").withColumnRenamed("watching_devices", "market_rows")
+    program_markets = watched.groupBy("prog_code", "dma").agg(F.sum("market_rows").alias("market_rows"))
     return (
         program_markets.join(genre_rows, "prog_code", "inner")
         .groupBy("dma", "genre")

@@ -171,10 +171,18 @@ def program_audience_flags(
     devices: DataFrame,
     households: DataFrame,
     rules: Sequence[str] = AUDIENCE_RULES,
+    views: DataFrame | None = None,
     **params,
 ) -> DataFrame:
-    """Programs watched by a device of a flagged household: (prog_code, one flag per rule); unflagged absent."""
-    return _watched_flags(viewing, devices, household_flags(households, devices, rules=rules, **params), rules)
+    """Programs watched by a device of a flagged household: (prog_code, one flag per rule); unflagged absent.
+
+    ``views`` are the stored ``household_views`` of the same viewing and devices, if there are any.
+    """
+    flagged = household_flags(households, devices, rules=rules, **params)
+    if views is None:
+        return _watched_flags(viewing, devices, flagged, rules)
+    watched = views.join(flagged, F.col("household_id") == F.col("household_number"), "inner")
+    return watched.groupBy("prog_code").agg(*[F.bool_or(r).alias(r) for r in rules])
 
 
 def _watched_flags(viewing: DataFrame, devices: DataFrame, flagged: DataFrame, rules: Sequence[str]) -> DataFrame:
@@ -216,17 +224,19 @@ def score_airings(
     at_least: int = 4,
     genres: Sequence[str] = LISTED_GENRES,
     words: Sequence[str] = LISTED_WORDS,
+    views: DataFrame | None = None,
     **audience_settings,
 ) -> DataFrame:
     """Every distinct airing with its seven rule flags, the number met and whether it is malicious.
 
     num_true is NULL when a flag is NULL (only a NULL duration does that); is_malicious is num_true >= at_least.
     ``audience_settings`` are those of ``household_flags``: make, adults, max_gap, more_than and distinct_devices.
+    ``views`` are the stored ``household_views`` of the same viewing and devices, if there are any.
     """
     # The base rows, the mean duration and the Friday flags all start from the same distinct airings, so Spark
     # de-duplicates the schedule once and reuses that exchange.
     base = distinct_airings(airings)
-    audience = program_audience_flags(viewing, devices, households, **audience_settings)
+    audience = program_audience_flags(viewing, devices, households, views=views, **audience_settings)
     friday = _friday_flags(base).withColumnRenamed("flag", "cond4")
     tokens = F.transform(genre_tokens("genre"), lambda x: F.trim(x))
     scored = (

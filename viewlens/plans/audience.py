@@ -74,16 +74,17 @@ def device_markets(spark: SparkSession, folder: str) -> DataFrame:
     return audience.device_markets(load(spark, folder, "devices"))
 
 
-def run_report(spark: SparkSession, folder: str, out: str, k: int = 5) -> DataFrame:
+def run_report(spark: SparkSession, folder: str, out: str, k: int = 5, views: DataFrame | None = None) -> DataFrame:
     """The audience job: top genres, top markets, top family titles and their overall reach, in one run.
 
     The distinct (household, program) pairs every ranking starts from are computed once and written, so the
     viewing table is read and reduced a single time. Each ranking is written under ``out``; the returned table
-    stacks them as (report, rank, name, people, top_total).
+    stacks them as (report, rank, name, people, top_total). ``views`` are the stored ``household_views`` of the inputs, if
+    there are any.
     """
     viewing, devices, households, airings = _inputs(spark, folder)
     watched = write_table(
-        audience.household_programs(viewing, devices, audience.household_sizes(households)), f"{out}/watched"
+        audience.household_programs(viewing, devices, audience.household_sizes(households), views), f"{out}/watched"
     )
     family_sizes = audience.household_sizes(households, children_only=True)
     family_watched = watched.drop("household_size").join(family_sizes, "household_number", "inner")

@@ -24,9 +24,14 @@ def _inputs(spark: SparkSession, folder: str):
     )
 
 
-def run(spark: SparkSession, folder: str, out: str, above: float = 0.4, k: int = 20) -> DataFrame:
-    """Scores the airings into ``out``/scored_airings and writes the report to ``out``/suspicious_titles."""
-    scored = write_table(rules.score_airings(*_inputs(spark, folder)), f"{out}/scored_airings")
+def run(
+    spark: SparkSession, folder: str, out: str, above: float = 0.4, k: int = 20, views: DataFrame | None = None
+) -> DataFrame:
+    """Scores the airings into ``out``/scored_airings and writes the report to ``out``/suspicious_titles.
+
+    ``views`` are the stored ``household_views`` of the inputs, if there are any.
+    """
+    scored = write_table(rules.score_airings(*_inputs(spark, folder), views=views), f"{out}/scored_airings")
     return write_table(rules.suspicious_titles(scored, above=above, k=k), f"{out}/suspicious_titles")
 
 

@@ -9,14 +9,19 @@ from viewlens.session import run_folder
 from viewlens.sources import load, write_table
 
 
-def run(spark: SparkSession, folder: str, out: str, k: int = 10, quota: int = 11) -> DataFrame:
-    """Writes the wealth ranking to ``out``/market_wealth and the allocation to ``out``/genre_allocation."""
+def run(
+    spark: SparkSession, folder: str, out: str, k: int = 10, quota: int = 11, views: DataFrame | None = None
+) -> DataFrame:
+    """Writes the wealth ranking to ``out``/market_wealth and the allocation to ``out``/genre_allocation.
+
+    ``views`` are the stored ``household_views`` of the inputs, if there are any.
+    """
     viewing = load(spark, folder, "viewing")
     devices = load(spark, folder, "devices")
     households = load(spark, folder, "households")
     airings = load(spark, folder, "airings")
     wealth = write_table(markets.market_wealth(devices, households, k=k), f"{out}/market_wealth")
-    popularity = markets.genre_popularity(viewing, devices, airings, markets=wealth)
+    popularity = markets.genre_popularity(viewing, devices, airings, markets=wealth, views=views)
     allocation = markets.allocate_genres(wealth, popularity, quota=quota)
     return write_table(allocation, f"{out}/genre_allocation")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.comparison import assert_same
+from viewlens import schemas
 from viewlens.operators import markets, rules
 from viewlens.operators.audience import household_programs, household_sizes, household_views
 from viewlens.plans import audience, reference_sql
@@ -52,17 +53,31 @@ def test_audience_report_agrees_with_the_single_rankings(spark, odd_dir):
     assert report == expected
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_stored_household_views_replace_viewing(request, spark, folder):
-    folder = request.getfixturevalue(folder)
-    viewing, devices, households, airings = (load(spark, folder, x) for x in ("viewing", "devices", "households", "airings"))
-    views, unread = household_views(viewing, devices), viewing.limit(0)
-    sizes = household_sizes(households)
+def test_stored_household_views_replace_viewing(spark):
+    def table(name, *rows):
+        schema = schemas.DATASETS[name]
+        return spark.createDataFrame([tuple(row.get(field) for field in schema.names) for row in rows], schema)
+
+    seen = [("d1", "p1"), ("d1", "p1"), ("d2", "p1"), ("d2", "p2"), ("d3", "p2"), ("d4", "p3"), ("d5", None), (None, "p1")]
+    viewing = table("viewing", *[{"device_id": d, "prog_code": p} for d, p in seen])
+    # d2 belongs to two households, household 1 to two markets, and household 3 has no demographics.
+    places = [("d1", 1, "A"), ("d1", 1, "A"), ("d2", 1, "B"), ("d2", 2, "B"), ("d3", 2, "B"), ("d4", 3, "A"), ("d5", None, "A")]
+    devices = table("devices", *[{"device_id": d, "household_id": h, "dma": m} for d, h, m in places])
+    households = table(
+        "households",
+        {"household_id": "001", "household_size": 2, "vehicle_make": "91", "income": "5"},
+        {"household_id": "002", "household_size": 3, "num_adults": 2, "age_individual": 40, "age_2": 44, "income": "7"},
+        {"household_id": "x", "household_size": 9, "vehicle_make": "91"},
+    )
+    titles = [("p1", "One", "News,Drama"), ("p1", "Other", "News"), ("p2", "Two", "Drama"), ("p3", "Three", "News"), ("p4", "Four", None)]
+    airings = table("airings", *[{"prog_code": p, "title": t, "genre": g, "duration": 30.0} for p, t, g in titles])
+
+    views, unread, sizes = household_views(viewing, devices), viewing.limit(0), household_sizes(households)
     pairs = [
         (household_programs(viewing, devices, sizes), household_programs(unread, devices, sizes, views)),
         (rules.score_airings(airings, viewing, devices, households), rules.score_airings(airings, unread, devices, households, views=views)),
         (markets.genre_popularity(viewing, devices, airings), markets.genre_popularity(unread, devices, airings, views=views)),
     ]
     for want, got in pairs:
-        assert got.schema.names == want.schema.names
-        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        want, got = sorted(map(str, want.collect())), sorted(map(str, got.collect()))
+        assert want and got == want

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
+from viewlens.llm.tables import BATCH_BYTES, store_in_small_batches
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -35,3 +38,14 @@ def test_all_stages(spark, tmp_path, small_dir):
 
 def test_no_documents(spark, tmp_path):
     assert _run(spark, str(tmp_path), [], [(1, "an item of the benchmark")]) == {}
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('text ', 1000) AS text")
+    found = [r["size"] for r in store_in_small_batches(texts.mapInArrow(sizes, "size bigint"), "sizes").collect()]
+    assert len(found) > 1 and max(found) < 1.1 * BATCH_BYTES
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from viewlens.llm import decontaminate, line_dedup
+from viewlens.llm import close_lines, decontaminate, line_dedup
 
 
 def distance(a: str, b: str) -> int:
@@ -60,6 +60,34 @@ def test_lines_left(spark, edits):
         assert r.left == expected[r.row.doc_id]
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_close_lines_of_large_groups(spark, edits):
+    rng = random.Random(edits)
+    words = "one line of which every copy has another word replaced".split()
+    texts = {"".join(rng.choices("ab", k=rng.randrange(3, 11))) for _ in range(300)}  # many repeats of one or two letters
+    for _ in range(250):
+        copy = list(words)
+        copy[rng.randrange(len(copy))] = "".join(rng.choices("abcd", k=rng.randrange(3, 6)))
+        texts.add(edited(rng, " ".join(copy), rng.randrange(3)))
+    texts = rng.sample(sorted(texts), len(texts))
+    lines = spark.createDataFrame([(1000 - i, t, i) for i, t in enumerate(texts)], "line bigint, text string, first int")
+    expected = {1000 - i for i, t in enumerate(texts) if any(line_dedup.within(t, x, edits) for x in texts[:i])}
+    found = [r.line for r in close_lines.close_lines(lines, edits).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
+def test_few_pairs_are_compared_in_large_groups(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [f"the same long start of a line {''.join(rng.sample('abcdefgh', 8))} and the same long end" for _ in range(400)]
+    compared, near = [], line_dedup._near
+    monkeypatch.setattr(line_dedup, "COMPARED", 8)
+    monkeypatch.setattr(line_dedup, "_near", lambda pairs, *rest: compared.append(pairs.count()) or near(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    left = {r.row.doc_id: r.left for r in line_dedup.without_repeats(docs).collect()}
+    assert left == {i: "" if any(line_dedup.within(t, x, 2) for x in texts[:i]) else t for i, t in enumerate(texts)}
+    assert sum(compared) <= 16 * 3 * len(texts)
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefgh", k=3))

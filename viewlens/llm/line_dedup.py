@@ -7,7 +7,9 @@ meet under a key and have nearly the same letters are compared by a bit-parallel
 
 A line needs only one similar earlier line. So the lines under a key are first compared with the earliest one there, and
 only those that stay open go on to the next few, and then to eight times as many. A large group of similar lines is settled
-by its first members, without comparing every two of it.
+by its first members, without comparing every two of it. Lines that are open after some thousand comparisons share much of
+their text with very many others without being similar. For one or two edits, ``close_lines`` searches such groups without
+comparing pairs, so that the work for a line has a bound.
 
 Order is by doc_id, then line number. A line goes if an equal or similar line comes first anywhere, whether or not
 that one goes itself. Lines below ``least`` characters stay: they repeat for good reasons.
@@ -25,9 +27,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewlens.llm.close_lines import close_lines
 from viewlens.llm.hashing import mix, prefix_hashes, stretch_hashes
 from viewlens.llm.tables import broadcast_if_small, read, store
 
+# Each line is compared with at least so many lines under a key before groups are searched as a whole, which takes some
+# rows for every letter: for smaller groups, comparisons are less work.
+COMPARED = 2000
 LETTERS = 7
 LETTER_BITS = (1 << (8 * LETTERS)) - 1
 
@@ -141,6 +147,10 @@ def similar_lines(lines: DataFrame, first: DataFrame, edits: int) -> DataFrame:
         later = met.where(F.col("rank") > low).join(settled, "line", "left_anti")
         if later.isEmpty():
             return settled
+        if low > COMPARED and edits in (1, 2):
+            crowded = met.join(later.select("key").distinct(), "key").select("line").distinct()
+            crowded = store(crowded.join(texts, "line").join(first.select("line", "first"), "line"), "line-crowds")
+            return store(settled.union(close_lines(crowded, edits)).distinct(), "line-settled")
         before = met.where(F.col("rank").between(low, high)).select(
             "key", F.col("line").alias("earlier"), F.col("own").alias("owned"), F.col("letters").alias("others"), F.col("rank").alias("place")
         )
